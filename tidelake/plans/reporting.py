@@ -110,7 +110,7 @@ def orders_without_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = LakeView(spark, tables_dir)
     used = view.processed("shipments").select(F.col("order_id").alias("__used")).distinct()
     orders = view.processed("orders")
-    return orders.join(used, orders.order_id == used.__used, "left_anti").select(
+    return orders.join(used, F.col("order_id") == F.col("__used"), "left_anti").select(
         "order_id", DAY, "customer_id", "service_level", "order_ts"
     )
 
