@@ -39,6 +39,10 @@ def write_days(df: DataFrame, root: str, layer: str, table: str, days: list | No
     path = table_path(root, layer, table)
     obs = Observation(f"write_{layer}_{table}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(DAY).alias("days"))
+    # Rebalance on the day so each day lands in a few files of the advisory size: adaptive
+    # execution splits a large day across tasks and merges small ones, instead of every task
+    # writing a small file into every day folder.
+    observed = observed.hint("rebalance", DAY)
     observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
     metrics = obs.get
     present = set(metrics.get("days") or [])
