@@ -44,7 +44,12 @@ def write_days(df: DataFrame, root: str, layer: str, table: str, days: list | No
     # writing a small file into every day folder.
     observed = observed.hint("rebalance", DAY)
     observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
-    metrics = obs.get
+    try:
+        metrics = obs.get
+    except Exception:
+        # Adaptive execution may prune the metrics node of an empty plan; count explicitly then.
+        row = df.agg(F.count(F.lit(1)).alias("rows"), F.collect_set(DAY).alias("days")).first()
+        metrics = {"rows": row["rows"], "days": row["days"]}
     present = set(metrics.get("days") or [])
     if days:
         empty = df.drop(DAY).limit(0)
