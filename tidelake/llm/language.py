@@ -66,14 +66,19 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-@F.pandas_udf("buckets binary, shares binary")
-def subword_shares(text: pd.Series) -> pd.DataFrame:
-    rows = []
-    for t in text:
-        count = sum(np.bincount(b, minlength=1 << BUCKET_BITS) for b in buckets(t))
-        found = np.flatnonzero(count)
-        rows.append((found.astype(np.uint32).tobytes(), (count[found] / count.sum()).astype(np.float32).tobytes()))
-    return pd.DataFrame(rows, columns=["buckets", "shares"])
+def subword_shares():
+    """A column function from text to its buckets and the share of subwords in each."""
+
+    @F.pandas_udf("buckets binary, shares binary")
+    def shares(text: pd.Series) -> pd.DataFrame:
+        rows = []
+        for t in text:
+            count = sum(np.bincount(b, minlength=1 << BUCKET_BITS) for b in buckets(t))
+            found = np.flatnonzero(count)
+            rows.append((found.astype(np.uint32).tobytes(), (count[found] / count.sum()).astype(np.float32).tobytes()))
+        return pd.DataFrame(rows, columns=["buckets", "shares"])
+
+    return shares
 
 
 def training_sample(docs: DataFrame, per_language: int, most_languages: int) -> pd.DataFrame:
@@ -85,7 +90,7 @@ def training_sample(docs: DataFrame, per_language: int, most_languages: int) ->
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     rows = labelled.where(draw < F.try_element_at(share, "lang")).where(F.col("text").rlike(r"\p{L}"))
-    return (rows.select("doc_id", "lang", subword_shares("text").alias("s")).select("doc_id", "lang", "s.*")
+    return (rows.select("doc_id", "lang", subword_shares()("text").alias("s")).select("doc_id", "lang", "s.*")
             .toPandas().sort_values(["doc_id", "lang", "buckets"]))
 
 
