@@ -15,8 +15,9 @@ from array import array
 
 from tokenizers import Tokenizer
 
-# One or two Latin words, each perhaps followed by a full stop or comma, with a line break between.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?))?")
+# One or two Latin words with a line break between, each perhaps followed by ASCII marks. Apostrophes
+# are left out, as they begin contractions.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*))?")
 LONE_SPACE = re.compile(r"(?<! ) (?! )")
 MOST_PIECES = 1_000_000
 
@@ -41,6 +42,9 @@ def load_tokenizer(spec: str) -> Tokenizer:
     return tokenizer
 
 
+SPACE, LINE_BREAK = byte_characters()[32], byte_characters()[10]
+
+
 class PieceIds(dict):
     """Ids of each piece between two spaces, encoded when first asked for."""
 
@@ -53,25 +57,26 @@ class PieceIds(dict):
         self.words_only = splits["type"] == "Sequence"
         self.space = "" if self.words_only else " "
         characters = byte_characters()
+        self.words: dict[str, bytes] = {}
         self.letters = {c: "".join(characters[b] for b in chr(c).encode()) for c in range(256)}
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def word(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
+    def word(self, word: str, start: str = "") -> bytes:
+        ids = self.words.get(start + word)
+        if ids is None:
+            tokens = self.model.tokenize(start + (word if word.isascii() else word.translate(self.letters)))
+            ids = self.words[start + word] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
 
     def __missing__(self, piece: str) -> bytes:
         if plain := PLAIN.fullmatch(piece):
             word, mark, following, last_mark = plain.groups()
-            if self.words_only:
-                ids = self.word(word.lower())
-            else:
-                ids = self.word(" " + word)
-            if mark:
-                ids += self.word(mark)
+            ids = self.word(word.lower()) if self.words_only else self.word(word, SPACE)
+            ids += self.word(mark) if mark else b""
             if following:
-                ids += self.word(following.lower()) if self.words_only else self.word("\n") + self.word(following)
+                ids += self.word(following.lower()) if self.words_only else self.word("", LINE_BREAK) + self.word(following)
                 ids += self.word(last_mark) if last_mark else b""
         else:
             ids = self.encode(self.space + piece)
@@ -84,6 +89,7 @@ class PieceIds(dict):
             return b""
         if len(self) > MOST_PIECES:
             self.clear()
+            self.words.clear()
         if self.words_only:
             return b"".join(map(self.__getitem__, text.split(" ")))
         first, *pieces = LONE_SPACE.split(text) if "  " in text else text.split(" ")
