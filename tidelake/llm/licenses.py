@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidelake.llm.shingles import minhash_factors, permuted, shingle_hashes
+from tidelake.llm.shingles import minhash_factors, permuted, shingle_hashes, smallest
 from tidelake.llm.tables import corpus_table
 
 CONTAINED = 0.8
@@ -46,16 +46,6 @@ def bands_needed(similarity: float, rows: int, chance: float) -> int:
     return 1 if same >= 1 else math.ceil(math.log(1 - chance) / math.log(1 - same))
 
 
-def smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each run of ``width`` columns."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:, :-step], values[:, step:])
-        done += step
-    return values
-
-
 @dataclass(frozen=True)
 class Notice:
     name: str

@@ -41,3 +41,13 @@ def minhash_factors(functions: int) -> np.ndarray:
 def permuted(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Every hash under every function, as 32-bit numbers; a row for each function."""
     return ((hashes * factors[:, None]) >> np.uint64(32)).astype(np.uint32)
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each run of ``width`` neighbours along the last axis."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[..., :-step], values[..., step:])
+        done += step
+    return values
