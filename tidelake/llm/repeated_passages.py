@@ -2,7 +2,7 @@
 
 Every byte position starts a suffix, and suffixes are ordered only as far as the first 100 bytes, by
 a radix sort that takes the most significant digit first. The first digit of a suffix is the
-selected 24-byte gram of its window: the one with the smallest hash, which neighbouring suffixes
+selected 40-byte gram of its window: the one with the smallest hash, which neighbouring suffixes
 share, so they travel as one segment. Segments alone with their digit are done, and so are those
 equal to an earlier one. The second pass orders what is left by the whole window. Suffixes then
 equal to an earlier one start a repeated passage.
@@ -13,7 +13,8 @@ documents sends one row from each task at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tidelake.llm.shingles import mixed, smallest
 from tidelake.llm.tables import corpus_table, stored
 
 LENGTH = 100
-GRAM = 24
+GRAM = 40
 SUFFIXES = LENGTH - GRAM + 1  # grams in a window
 PIECE = 1 << 20
 BUCKET_BYTES = 8 << 20
@@ -33,7 +34,7 @@ NO_ID = -(1 << 63)
 
 ALONE, PARTLY, REPEATED, UNSETTLED = range(4)
 TRAVELLING = ["digit", "body", "doc", "tag", "start", "count", "state"]
-TYPES = dict(zip(TRAVELLING, ["<u8", "<u4", "<i8", "<i4", "<i8", "u1", "u1"]))
+TYPES = dict(zip(TRAVELLING, ["<u8", "<u4", "<i8", "<i4", "<u4", "<u4", "u1"]))
 BUCKETS = "bucket int, " + ", ".join(f"{c} binary" for c in TRAVELLING)
 SPANS = "doc_id long, tag int, spans binary"
 
@@ -50,7 +51,7 @@ def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     powers = {1: one}
     for n in (1, 2, 4, 8, 16, 32):
         powers[2 * n] = joined(powers[n], powers[n], n, n)
-    gram = joined(powers[16], powers[8], 16, 8)
+    gram = joined(powers[32], powers[8], 32, 8)
     window = joined(joined(powers[64], powers[32], 64, 32), powers[4], 96, 4)
     return mixed(gram), mixed(window)
 
@@ -161,14 +162,28 @@ def packed_spans(rows: dict[str, np.ndarray], state: np.ndarray) -> pa.Table:
     at = np.flatnonzero(state >= REPEATED)
     at = at[np.lexsort((rows["start"][at], rows["tag"][at], rows["doc"][at]))]
     doc, tag = rows["doc"][at], rows["tag"][at]
-    value = rows["start"][at] << 9 | rows["count"][at].astype(np.int64) << 2 | state[at]
+    value = rows["start"][at].astype(np.int64) << 31 | rows["count"][at].astype(np.int64) << 2 | state[at]
     edges = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]) if len(at) else np.zeros(0, int)
     return pa.table({"doc_id": doc[edges], "tag": pa.array(tag[edges], pa.int32()), "spans": pa.array(
         [v.tobytes() for v in np.split(value.astype("<i8"), edges[1:])][:len(edges)], pa.binary())})
 
 
 def unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return spans >> 9, spans >> 2 & 127, spans & 3
+    return spans >> 31, spans >> 2 & (1 << 29) - 1, spans & 3
+
+
+def neighbours_together(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Settled rows, with those that follow on each other in the same state made one."""
+    at = np.flatnonzero(rows["state"] >= REPEATED)
+    at = at[np.lexsort((rows["start"][at], rows["tag"][at], rows["doc"][at]))]
+    kept = {c: rows[c][at] for c in TRAVELLING}
+    new = np.ones(len(at), bool)
+    new[1:] = kept["start"][1:] != kept["start"][:-1] + kept["count"][:-1]
+    for c in ("doc", "tag", "state"):
+        new[1:] |= kept[c][1:] != kept[c][:-1]
+    first = np.flatnonzero(new)
+    count = np.add.reduceat(kept["count"], first) if len(first) else kept["count"]
+    return {c: v[first] for c, v in kept.items()} | {"count": count}
 
 
 def in_buckets(rows: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -181,8 +196,8 @@ def in_buckets(rows: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, n_
     # The earliest row of a digit tells other tasks about it; one with several bodies is unsettled here.
     told = {c: rows[c][envoy] for c in TRAVELLING}
     told["state"] = np.where(several[envoy], PARTLY, ALONE)
-    done = np.flatnonzero(state >= REPEATED)
-    kept = {c: rows[c][done] for c in TRAVELLING} | {"state": state[done]}
+    kept = neighbours_together(rows | {"state": state})
+    done = kept["doc"]
     kept["digit"] = np.zeros(len(done), np.uint64)
     kept["body"] = np.zeros(len(done), np.uint32)
     bucket = np.r_[told["digit"] % np.uint64(n_buckets), mixed(kept["doc"].astype(np.uint64)) % np.uint64(n_buckets)].astype(int)
@@ -237,11 +252,15 @@ def joined_spans(parts: list[bytes] | None) -> np.ndarray:
     return np.frombuffer(b"".join(parts or ()), "<i8")
 
 
-def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
+def unchanged(kept: bytes) -> bytes:
+    return kept
+
+
+def remove_repeats(docs: DataFrame, whole: bool = False, finish: Callable[[bytes], bytes] = unchanged) -> DataFrame:
     """What is left of every row of ``docs`` (doc_id, text).
 
-    The result has n_bytes, n_removed, n_spans, the remaining bytes as data, and the other columns
-    as the struct ``row``. A byte goes if it lies in a string of 100 bytes that also starts earlier:
+    The result has n_bytes, n_removed, n_spans, what ``finish`` makes of the remaining bytes as
+    data, and the other columns as the struct ``row``. A byte goes if it lies in a string of 100 bytes that also starts earlier:
     in a smaller doc_id, or in the same text further up. With ``whole``, characters stay that lie
     only in part in such strings. Null counts as empty, and a null id comes first. Equal rows count
     as one document, and rows that share an id but not the text as several, in a fixed order.
@@ -266,16 +285,17 @@ def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
         spans = sent.groupBy("bucket").applyInArrow(settle_bucket, SPANS)
         return spans.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("found"))
 
-    def apply(finish: bool):
+    def apply(last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = []
                 for doc_id, tag_, data, found, before in zip(*(batch[c].to_pylist() for c in ("doc_id", "tag", "data", "found", "before"))):
                     spans = np.concatenate([joined_spans(found), np.frombuffer(before or b"", "<i8")])
-                    if not finish and (spans & 3 == UNSETTLED).any():
+                    if not last and (spans & 3 == UNSETTLED).any():
                         out.append((doc_id, tag_, len(data), None, None, data, spans.tobytes()))
                     else:
-                        out.append((doc_id, tag_, len(data), *kept_bytes(data, spans, whole), None))
+                        *counts, kept = kept_bytes(data, spans, whole)
+                        out.append((doc_id, tag_, len(data), *counts, finish(kept), None))
                 if out:
                     types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()
                     yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*out), types)), batch["row"]],
@@ -302,7 +322,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return remove_repeats(docs, whole=True).select(*(known.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
+def digest(kept: bytes) -> bytes:
+    return sha256(kept).digest()
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from every document, and a digest of what remains."""
-    return (remove_repeats(corpus_table(spark, folder, "documents"))
-            .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256")))
+    return (remove_repeats(corpus_table(spark, folder, "documents"), finish=digest)
+            .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("data")).alias("kept_sha256")))
