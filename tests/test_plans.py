@@ -17,12 +17,11 @@ def test_no_python_or_cartesian_operators(spark, query):
         assert bad not in plan
 
 
-def test_day_filter_prunes_partitions(spark, tmp_path):
-    from pyspark.sql import functions as F
-
+def test_only_the_days_asked_for_are_opened(spark, tmp_path):
     from tidelake.sources.lake import read_table, write_days
 
-    df = spark.range(30).select(F.col("id"), F.expr("date_add(DATE'2026-05-04', CAST(id % 3 AS INT))").alias("ingest_date"))
-    write_days(df, str(tmp_path), "raw", "t")
-    plan = read_table(spark, str(tmp_path), "raw", "t", ["2026-05-05"])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ingest_date" in plan and "2026-05-05" in plan
+    df = spark.range(30).selectExpr("id", "date_add(DATE'2026-05-04', CAST(id % 3 AS INT)) AS ingest_date")
+    write_days(df, str(tmp_path), "raw", "t", ["2026-05-04", "2026-05-05", "2026-05-06"])
+    day = read_table(spark, str(tmp_path), "raw", "t", ["2026-05-05"])
+    assert day.inputFiles() and all("ingest_date=2026-05-05" in f for f in day.inputFiles())
+    assert day.count() == 10

@@ -112,12 +112,12 @@ SOURCE_TABLES = {
 
 # Documented identifier formats (whole value, case-sensitive).
 ID_PATTERNS = {
-    ("warehouses", "warehouse_id"): r"^WH-[0-9]{3}$",
-    ("routes", "route_id"): r"^RT-[0-9]{4}$",
-    ("orders", "order_id"): r"^ORD-[0-9]{8}-[0-9]{5}$",
-    ("orders", "customer_id"): r"^CUST-[0-9]{5}$",
-    ("orders", "destination_postal_code"): r"^[0-9]{5}$",
-    ("shipments", "shipment_id"): r"^SHP-[0-9]{8}-[0-9]{5}$",
+    ("warehouses", "warehouse_id"): r"^WH-[0-9]{3}\z",
+    ("routes", "route_id"): r"^RT-[0-9]{4}\z",
+    ("orders", "order_id"): r"^ORD-[0-9]{8}-[0-9]{5}\z",
+    ("orders", "customer_id"): r"^CUST-[0-9]{5}\z",
+    ("orders", "destination_postal_code"): r"^[0-9]{5}\z",
+    ("shipments", "shipment_id"): r"^SHP-[0-9]{8}-[0-9]{5}\z",
     ("delivery_events", "event_id"):
-        r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$",
+        r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z",
 }

@@ -1,9 +1,9 @@
 """Contract-driven cleansing: deduplicate, type, validate and split rows.
 
-The central value is the *tagged frame* of an entity: one row per surviving delivered row with
-its original strings, lineage, the number of delivered copies it stands for (``_copies``), a typed
-shadow column per field (``__t_<field>``) and the ordered list of violated rules (``_reasons``).
-Processed rows, quarantine rows and run counts are all projections of it.
+The central value is the *tagged frame* of an entity: one row per surviving delivered row, held
+twice, as the struct ``delivered`` of its original strings and as the struct ``typed`` of parsed
+values, both with lineage; the number of delivered copies it stands for (``_copies``); and the
+ordered list of violated rules (``_reasons``). A stored layer is one of the structs expanded.
 
 Reasons are ``code:field`` strings, in this order: per required field E01 (null or empty) or E07
 (present but unparseable); E06 per enum field; E04 per ranged field; E05 on the later field of a
@@ -12,28 +12,27 @@ time pair; E03 per reference whose value is not a valid parent key of the same d
 
 from __future__ import annotations
 
-from typing import Mapping
+from typing import Mapping, NamedTuple, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..contracts import Contract, parents_first
 from ..functions.parse import is_present, parse_as
+from .lookup import look_up
 
 DAY = "ingest_date"
 LINEAGE = ("_ingest_date", "_source_file", "_load_ts", "_batch_id")
 COPIES = "_copies"
 REASONS = "_reasons"
+DELIVERED = "delivered"
+TYPED = "typed"
 
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def typed_name(field: str) -> str:
-    return f"__t_{field}"
-
-
 def _reason(cond: Column, code: str, field: str) -> Column:
     return F.when(cond, F.array(F.lit(f"{code}:{field}"))).otherwise(_empty())
 
@@ -57,25 +56,33 @@ def deduplicate(raw: DataFrame, contract: Contract, day_col: str = DAY) -> DataF
         F.concat(F.lit("u"), F.monotonically_increasing_id().cast("string"))
     )
     agg = raw.groupBy(F.col(day_col), group_key.alias("__dedup_key")).agg(
-        F.min(F.struct(*[F.col(c) for c in carried])).alias("__row"),
+        F.min(F.struct(*[F.col(c) for c in carried])).alias(DELIVERED),
         F.count(F.lit(1)).alias(COPIES),
     )
-    return agg.select(day_col, *[F.col("__row")[c].alias(c) for c in carried], COPIES)
+    return agg.drop("__dedup_key")
+
 
+class Rules(NamedTuple):
+    """A contract as Spark expressions over the delivered row. Built once, they serve any number of days."""
 
-def add_types_and_rules(df: DataFrame, contract: Contract) -> DataFrame:
-    """Add a typed shadow column per field and the reasons of every non-reference rule."""
-    typed = {f.name: parse_as(F.col(f.name), f.type) for f in contract.fields}
+    typed: Column
+    reasons: Column
+
+
+def compile_rules(contract: Contract, lineage: Sequence[str] = LINEAGE) -> Rules:
+    """The typed row with its lineage, and the reasons of every rule but the references."""
+    row = {f.name: F.col(DELIVERED)[f.name] for f in contract.fields}
+    typed = {f.name: parse_as(row[f.name], f.type) for f in contract.fields}
     reasons: list[Column] = []
     for f in contract.fields:
         if f.required:
-            raw = F.col(f.name)
+            raw = row[f.name]
             reasons.append(_reason(~is_present(raw), "E01", f.name))
             if f.type != "string":
                 reasons.append(_reason(is_present(raw) & typed[f.name].isNull(), "E07", f.name))
     for f in contract.fields:
         if f.name in contract.enums:
-            raw = F.col(f.name)
+            raw = row[f.name]
             allowed = list(contract.enums[f.name])
             reasons.append(_reason(is_present(raw) & ~raw.isin(*allowed), "E06", f.name))
     for f in contract.fields:
@@ -95,87 +102,63 @@ def add_types_and_rules(df: DataFrame, contract: Contract) -> DataFrame:
         b, a = typed[before], typed[after]
         reasons.append(_reason(b.isNotNull() & a.isNotNull() & (a <= b), "E05", after))
     rule_reasons = F.concat(*reasons) if reasons else _empty()
-    return df.select(
-        "*", *[c.alias(typed_name(n)) for n, c in typed.items()], rule_reasons.alias(REASONS)
-    )
-
-
-def parent_keys(valid_parent: DataFrame, parent: Contract, day_col: str = DAY) -> DataFrame:
-    """Distinct ``(day, key)`` pairs of a parent's valid rows, for reference checks."""
-    return valid_parent.select(
-        F.col(day_col).alias("__p_day"), F.col(parent.key).alias("__p_key")
-    ).distinct()
+    values = [c.alias(n) for n, c in typed.items()] + [F.col(DELIVERED)[c].alias(c) for c in lineage]
+    return Rules(F.struct(*values).alias(TYPED), rule_reasons.alias(REASONS))
 
 
 def check_references(
     tagged: DataFrame,
     contract: Contract,
-    keys_by_parent: Mapping[str, DataFrame],
+    valid_parents: Mapping[str, DataFrame],
+    contracts: Mapping[str, Contract],
     day_col: str = DAY,
 ) -> DataFrame:
-    """Append E03 for each non-empty reference missing from the parent's valid keys that day.
+    """Append E03 for each non-empty reference missing from the parent's valid rows that day.
 
-    Each check is a left join against distinct parent keys, so it neither adds nor drops rows.
     An empty reference already carries E01 and gets no E03.
     """
     out = tagged
-    for i, ref in enumerate(contract.references):
-        keys = keys_by_parent[ref.parent]
-        flag = f"__found_{i}"
-        found = keys.select(
-            F.col("__p_day").alias(f"__d{i}"), F.col("__p_key").alias(f"__k{i}"),
-            F.lit(True).alias(flag),
-        )
-        out = out.join(
-            found,
-            (F.col(day_col) == F.col(f"__d{i}")) & (F.col(ref.field) == F.col(f"__k{i}")),
-            "left",
-        ).drop(f"__d{i}", f"__k{i}")
-        missing = is_present(F.col(ref.field)) & F.col(flag).isNull()
-        out = out.withColumn(REASONS, F.concat(F.col(REASONS), _reason(missing, "E03", ref.field)))
-        out = out.drop(flag)
+    for ref in contract.references:
+        parents = valid_parents[ref.parent].withColumn("__present", F.lit(True))
+        value = F.col(DELIVERED)[ref.field]
+        out = look_up(out, f"{DELIVERED}.{ref.field}", parents, contracts[ref.parent].key,
+                      {"__present": "__found"}, day_col=day_col)
+        missing = is_present(value) & F.col("__found").isNull()
+        out = out.withColumn(REASONS, F.concat(REASONS, _reason(missing, "E03", ref.field))).drop("__found")
     return out
 
 
 def tag(
     raw: DataFrame,
     contract: Contract,
-    keys_by_parent: Mapping[str, DataFrame] | None = None,
+    valid_parents: Mapping[str, DataFrame],
+    contracts: Mapping[str, Contract],
     day_col: str = DAY,
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Deduplicate, type and validate one entity: the tagged frame."""
-    tagged = add_types_and_rules(deduplicate(raw, contract, day_col), contract)
-    if contract.references:
-        tagged = check_references(tagged, contract, keys_by_parent or {}, day_col)
-    return tagged
+    rules = rules or compile_rules(contract, _lineage_cols(raw))
+    tagged = deduplicate(raw, contract, day_col).select("*", *rules)
+    return check_references(tagged, contract, valid_parents, contracts, day_col)
 
 
 def is_valid() -> Column:
     return F.size(F.col(REASONS)) == 0
 
 
-def split_valid_invalid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return tagged.where(is_valid()), tagged.where(~is_valid())
+def valid_rows(tagged: DataFrame, day_col: str = DAY) -> DataFrame:
+    """The processed layer: typed values and lineage of rows that break no rule."""
+    return tagged.where(is_valid()).select(f"{TYPED}.*", day_col)
 
 
-def project_processed(tagged: DataFrame, contract: Contract, keep_day: bool = False) -> DataFrame:
-    """Typed fields in contract order, then lineage (and the day column if asked)."""
-    cols = [F.col(typed_name(f.name)).alias(f.name) for f in contract.fields]
-    cols += [F.col(c) for c in _lineage_cols(tagged)]
-    if keep_day:
-        cols.append(F.col(DAY))
-    return tagged.select(*cols)
+def rejected_rows(tagged: DataFrame, day_col: str = DAY) -> DataFrame:
+    """The quarantine layer: rejected rows as delivered, with the list of their reasons."""
+    return tagged.where(~is_valid()).select(f"{DELIVERED}.*", F.col(REASONS).alias("error_reasons"), day_col)
 
 
-def project_quarantine(tagged: DataFrame, contract: Contract, keep_day: bool = False,
-                       joined: bool = True) -> DataFrame:
-    """Original strings, lineage, then the reasons (joined by ';' for storage)."""
-    reasons = F.array_join(F.col(REASONS), ";") if joined else F.col(REASONS)
-    cols = [F.col(f.name) for f in contract.fields] + [F.col(c) for c in _lineage_cols(tagged)]
-    cols.append(reasons.alias("error_reasons"))
-    if keep_day:
-        cols.append(F.col(DAY))
-    return tagged.select(*cols)
+def stored_reasons(rejected: DataFrame) -> DataFrame:
+    """Reasons joined by ';', as the quarantine layer stores them."""
+    return rejected.withColumn("error_reasons", F.array_join("error_reasons", ";"))
 
 
 def cleanse_all(
@@ -190,12 +173,8 @@ def cleanse_all(
     """
     tagged: dict[str, DataFrame] = {}
     for name in parents_first(contracts):
-        contract = contracts[name]
-        keys = {
-            ref.parent: parent_keys(tagged[ref.parent].where(is_valid()), contracts[ref.parent], day_col)
-            for ref in contract.references
-        }
-        tagged[name] = tag(raw_by_entity[name], contract, keys, day_col)
+        parents = {ref.parent: valid_rows(tagged[ref.parent], day_col) for ref in contracts[name].references}
+        tagged[name] = tag(raw_by_entity[name], contracts[name], parents, contracts, day_col)
     return tagged
 
 

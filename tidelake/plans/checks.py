@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookup import look_up
 from .layers import LakeView
 
 DAY = "ingest_date"
@@ -56,12 +57,9 @@ def check_bound_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_event_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events outside their shipment's life: no departure, before it, or after delivery."""
     view = LakeView(spark, tables_dir)
-    ship = view.processed("shipments").select(
-        F.col(DAY).alias("__s_day"), F.col("shipment_id").alias("__s_id"),
-        "actual_departure_ts", "actual_delivery_ts",
-    )
-    ev = view.processed("delivery_events")
-    joined = ev.join(ship, (F.col(DAY) == F.col("__s_day")) & (F.col("shipment_id") == F.col("__s_id")))
+    times = {c: c for c in ("actual_departure_ts", "actual_delivery_ts")}
+    joined = look_up(view.processed("delivery_events"), "shipment_id", view.processed("shipments"), "shipment_id", times,
+                     how="inner")
     violation = (
         F.when(F.col("actual_departure_ts").isNull(), F.lit("no_departure"))
         .when(F.col("event_ts") < F.col("actual_departure_ts"), F.lit("before_departure"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts.logistics import CONTRACTS
-from ..operators.cleanse import LINEAGE, REASONS, entity_counts, is_valid
+from ..operators.cleanse import LINEAGE, entity_counts, rejected_rows
 from .layers import LakeView
 
 DAY = "ingest_date"
@@ -82,9 +82,9 @@ def cascade_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     for entity, contract in CONTRACTS.items():
         for ref in contract.references:
             parent = CONTRACTS[ref.parent]
-            refs = view.tagged[entity].where(
-                ~is_valid() & F.array_contains(REASONS, f"E03:{ref.field}")
-            ).select(F.col(DAY).alias("ingest_date"), F.col(ref.field).alias("__ref"))
+            refs = rejected_rows(view.tagged[entity]).where(
+                F.array_contains("error_reasons", f"E03:{ref.field}")
+            ).select(DAY, F.col(ref.field).alias("__ref"))
             delivered = view.delivered[ref.parent].select(
                 F.col(DAY).alias("__pd"), F.col(parent.key).alias("__pk")
             ).distinct()

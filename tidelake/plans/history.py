@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..contracts.logistics import CONTRACTS
 from ..operators import history
-from ..operators.cleanse import is_valid, typed_name
+from ..operators.cleanse import DELIVERED, TYPED, is_valid
 from ..session import fresh_dir
 from .layers import LakeView
 
@@ -20,10 +20,9 @@ SHIPMENT_STATE = ["order_id", "route_id", "status", "actual_departure_ts", "actu
 
 def _snapshot_changes(view: LakeView, entity: str, fields: list[str]) -> DataFrame:
     contract = CONTRACTS[entity]
-    valid = view.tagged[entity].where(is_valid())
-    return history.snapshot_changes(
-        valid, contract.key, fields, {f: typed_name(f) for f in fields}, {f: f for f in fields}
-    )
+    valid = view.tagged[entity].where(is_valid()).select(DAY, F.col(DELIVERED)[contract.key].alias(contract.key), TYPED, DELIVERED)
+    return history.snapshot_changes(valid, contract.key, fields, {f: f"{TYPED}.{f}" for f in fields},
+                                    {f: f"{DELIVERED}.{f}" for f in fields})
 
 
 def warehouse_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ with group keys as tie-breakers so results are deterministic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import count_true, pct, round_half_away
+from ..operators.lookup import look_up
 
 DAY = "ingest_date"
 
@@ -31,13 +34,7 @@ def carrier_performance(fact: DataFrame) -> DataFrame:
 
 def warehouse_incidents(fact: DataFrame, dim_wh: DataFrame) -> DataFrame:
     """Incident rate per origin warehouse, matched to the warehouse snapshot of the same day."""
-    city = dim_wh.select(
-        F.col(DAY).alias("__w_day"), F.col("warehouse_id").alias("__w_id"),
-        F.col("city").alias("warehouse_city"),
-    )
-    joined = fact.join(
-        city, (F.col(DAY) == F.col("__w_day")) & (F.col("origin_warehouse_id") == F.col("__w_id")), "left"
-    )
+    joined = look_up(fact, "origin_warehouse_id", dim_wh, "warehouse_id", {"city": "warehouse_city"})
     g = joined.groupBy("origin_warehouse_id", "warehouse_city").agg(
         F.count(F.lit(1)).alias("total_shipments"),
         count_true("is_incident").alias("incidents"),
@@ -59,24 +56,15 @@ def status_by_service(fact: DataFrame) -> DataFrame:
 
 def slowest_routes(fact: DataFrame, dim_rt: DataFrame, min_delivered: int = 2, k: int = 10) -> DataFrame:
     """Top ``k`` routes by rounded mean delay among routes with ``min_delivered`` deliveries."""
-    routes = dim_rt.select(
-        F.col(DAY).alias("__r_day"), F.col("route_id").alias("__r_id"),
-        "origin_city", F.col("destination_city").alias("__r_dest"),
-        F.col("carrier").alias("__r_carrier"), F.col("expected_transit_hours").alias("__r_hours"),
-    )
     delivered = fact.where(F.col("actual_delivery_ts").isNotNull()).select(
         DAY, "route_id", "actual_transit_hours", "delivery_delay_hours"
     )
-    joined = delivered.join(
-        routes, (F.col(DAY) == F.col("__r_day")) & (F.col("route_id") == F.col("__r_id")), "inner"
-    )
-    g = joined.groupBy(
-        "route_id", "origin_city", F.col("__r_dest").alias("destination_city"),
-        F.col("__r_carrier").alias("carrier"),
-    ).agg(
+    columns = {c: c for c in ("origin_city", "destination_city", "carrier", "expected_transit_hours")}
+    joined = look_up(delivered, "route_id", dim_rt, "route_id", columns, how="inner")
+    g = joined.groupBy("route_id", "origin_city", "destination_city", "carrier").agg(
         F.count(F.lit(1)).alias("delivered_shipments"),
         F.avg("actual_transit_hours").alias("__transit"),
-        F.avg("__r_hours").alias("__expected"),
+        F.avg("expected_transit_hours").alias("__expected"),
         F.avg("delivery_delay_hours").alias("__delay"),
     ).where(F.col("delivered_shipments") >= min_delivered)
     out = g.select(
@@ -178,3 +166,14 @@ def customer_summary(fact: DataFrame) -> DataFrame:
         F.sum("cost_eur").alias("total_cost_eur"),
         count_true("is_incident").alias("incidents"),
     )
+
+
+def report_cells(results: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """One row for each number of several results, which come with the names of their key columns."""
+    parts = []
+    for name, (result, keys) in results.items():
+        numbers = [c for c in result.columns if c not in keys and dict(result.dtypes)[c] != "string"]
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]))
+        parts.append(result.select(F.lit(name).alias("kpi"), F.array(*[F.col(k).cast("string") for k in keys]).alias("subject"),
+                                   cells.alias("c")).select("kpi", "subject", "c.*"))
+    return reduce(DataFrame.unionAll, parts)

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts.logistics import CONTRACTS
-from ..operators.cleanse import (
-    REASONS, cleanse_all, is_valid, project_processed, project_quarantine,
-)
+from ..operators.cleanse import cleanse_all, rejected_rows, valid_rows
 from ..sources.landing import RunStamp, landing_tables, raw_from_tables
 from . import model
 
@@ -46,22 +44,13 @@ class LakeView:
     def processed(self, entity: str) -> DataFrame:
         """Valid typed rows with lineage and the ``ingest_date`` day column."""
         if entity not in self._processed:
-            t = self.tagged[entity]
-            self._processed[entity] = project_processed(t.where(is_valid()), CONTRACTS[entity], keep_day=True)
+            self._processed[entity] = valid_rows(self.tagged[entity])
         return self._processed[entity]
 
-    def quarantine(self, entity: str, joined: bool = False) -> DataFrame:
-        t = self.tagged[entity]
-        return project_quarantine(t.where(~is_valid()), CONTRACTS[entity], keep_day=True, joined=joined)
-
     def quarantine_records(self) -> DataFrame:
-        frames = []
-        for entity, contract in CONTRACTS.items():
-            t = self.tagged[entity].where(~is_valid())
-            frames.append(t.select(
-                F.lit(entity).alias("entity"), F.col(DAY).alias("ingest_date"),
-                F.col(contract.key).alias("record_key"), F.col(REASONS).alias("error_reasons"),
-            ))
+        frames = [rejected_rows(self.tagged[entity]).select(
+            F.lit(entity).alias("entity"), DAY, F.col(contract.key).alias("record_key"), "error_reasons")
+            for entity, contract in CONTRACTS.items()]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

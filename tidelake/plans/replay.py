@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import REASONS, is_valid
+from ..operators.cleanse import rejected_rows
 from ..operators.replay import latest_parent_day, only_reference_failures, parent_days
 from .layers import LakeView
 
@@ -13,8 +13,7 @@ DAY = "ingest_date"
 
 
 def _candidates(view: LakeView, entity: str, key: str, refs: list[str]) -> DataFrame:
-    t = view.tagged[entity]
-    return t.where(~is_valid() & only_reference_failures(F.col(REASONS))).select(
+    return rejected_rows(view.tagged[entity]).where(only_reference_failures(F.col("error_reasons"))).select(
         F.col(key).alias("record_key"), DAY, *refs
     )
 

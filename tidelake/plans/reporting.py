@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.measures import round_half_away
+from ..operators.lookup import look_up
+from ..sources.lake import read_table
 from . import kpis
 from .layers import LakeView
 
@@ -34,6 +36,18 @@ def kpi_slowest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.slowest_routes(view.fact, view.dim_route)
 
 
+def kpi_report(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All four delivery KPIs, cell by cell, from a stored lake's curated tables."""
+    fact, warehouses, routes = (read_table(spark, lake_root, "curated", t)
+                                for t in ("fact_shipments", "dim_warehouse", "dim_route"))
+    return kpis.report_cells({
+        "kpi_carrier_performance": (kpis.carrier_performance(fact), ["carrier"]),
+        "kpi_warehouse_incidents": (kpis.warehouse_incidents(fact, warehouses), ["origin_warehouse_id", "warehouse_city"]),
+        "kpi_status_by_service": (kpis.status_by_service(fact), ["service_level", "status"]),
+        "kpi_slowest_routes": (kpis.slowest_routes(fact, routes), ["route_id", "origin_city", "destination_city", "carrier"]),
+    })
+
+
 def kpi_service_level_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether faster service levels arrive on time."""
     return kpis.service_level_punctuality(LakeView(spark, tables_dir).fact)
@@ -78,11 +92,7 @@ def warehouse_utilisation(orders: DataFrame, warehouses: DataFrame) -> DataFrame
     daily = orders.groupBy("origin_warehouse_id", DAY).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("num_packages").cast("long").alias("packages")
     )
-    cap = warehouses.select(F.col(DAY).alias("__w_day"), F.col("warehouse_id").alias("__w_id"),
-                            "capacity_packages")
-    joined = daily.join(
-        cap, (F.col(DAY) == F.col("__w_day")) & (F.col("origin_warehouse_id") == F.col("__w_id")), "left"
-    )
+    joined = look_up(daily, "origin_warehouse_id", warehouses, "warehouse_id", {"capacity_packages": "capacity_packages"})
     return joined.select(
         "origin_warehouse_id", DAY, "orders", "packages", "capacity_packages",
         round_half_away(F.col("packages") * 100.0 / F.col("capacity_packages"), 2).alias("utilisation_pct"),

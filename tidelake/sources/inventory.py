@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTITY_FOLDERS = ("warehouses", "routes", "orders", "shipments", "delivery_events")
-ENTITY_KEY = r"^(warehouses|routes|orders|shipments|delivery_events)/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
-MANIFEST_KEY = r"^_manifests/errors_manifest_([0-9]{8})\.json$"
+ENTITY_KEY = r"^(warehouses|routes|orders|shipments|delivery_events)/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\z"
+MANIFEST_KEY = r"^_manifests/errors_manifest_([0-9]{8})\.json\z"
 
 
 def classify_keys(listing: DataFrame, key_col: str = "file_key") -> DataFrame:

@@ -2,20 +2,26 @@
 
 Writes replace whole days and leave other days alone, so a rerun of a day is idempotent. A day
 the caller asks for but whose frame has no rows is overwritten with an empty file, so stale rows
-of an earlier run (old quarantine, for instance) never survive a rerun.
+of an earlier run (old quarantine, for instance) never survive a rerun. A day that was never
+written is not an empty one: reading it is an error.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAY = "ingest_date"
 LAYERS = ("landing", "raw", "processed", "quarantine", "curated")
 
 
+class MissingDay(LookupError):
+    """A day that was asked for has not been delivered or stored."""
+
+
 def table_path(root: str, layer: str, table: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
@@ -30,55 +36,65 @@ def _iso(day) -> str:
     return day.isoformat() if isinstance(day, date) else str(day)
 
 
-def write_days(df: DataFrame, root: str, layer: str, table: str, days: list | None = None) -> dict:
-    """Overwrite the days present in ``df``, and empty the listed ``days`` that have no rows.
+def write_days(df: DataFrame, root: str, layer: str, table: str, days: list) -> None:
+    """Overwrite exactly ``days``, all of which ``df`` must be limited to.
 
-    The days written and the row count are observed during the write itself, so no extra pass
-    over the data is needed. Returns ``{"rows": n, "days": set_of_dates}``.
+    A single day goes straight to its folder. Several are rebalanced by day, so each lands in a few
+    files of the advisory size instead of one small file from every task.
     """
+    if len(days) == 1:
+        df.drop(DAY).write.mode("overwrite").parquet(day_path(root, layer, table, days[0]))
+        return
     path = table_path(root, layer, table)
-    obs = Observation(f"write_{layer}_{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(DAY).alias("days"))
-    # Rebalance on the day so each day lands in a few files of the advisory size: adaptive
-    # execution splits a large day across tasks and merges small ones, instead of every task
-    # writing a small file into every day folder.
-    observed = observed.hint("rebalance", DAY)
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
-    try:
-        metrics = obs.get
-    except Exception:
-        # Adaptive execution may prune the metrics node of an empty plan; count explicitly then.
-        row = df.agg(F.count(F.lit(1)).alias("rows"), F.collect_set(DAY).alias("days")).first()
-        metrics = {"rows": row["rows"], "days": row["days"]}
-    present = set(metrics.get("days") or [])
-    if days:
-        empty = df.drop(DAY).limit(0)
-        for d in days:
-            if _to_date(d) not in present:
-                empty.write.mode("overwrite").parquet(day_path(root, layer, table, d))
-    return {"rows": int(metrics.get("rows") or 0), "days": present}
-
-
-def _to_date(d):
-    return d if isinstance(d, date) else date.fromisoformat(str(d))
-
-
-def read_table(spark: SparkSession, root: str, layer: str, table: str, days: list | None = None) -> DataFrame:
-    """All days of a table, or the given days only (pruned to their folders)."""
+    (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY).parquet(path))
+
+
+def clear_days(df: DataFrame, root: str, layer: str, table: str, days: list) -> None:
+    """Leave no rows on ``days``; ``df`` gives the columns."""
+    for day in days:
+        df.drop(DAY).limit(0).write.mode("overwrite").parquet(day_path(root, layer, table, day))
+
+
+def read_table(spark: SparkSession, root: str, layer: str, table: str, days: list | None = None,
+               schema: str | None = None) -> DataFrame:
+    """All days of a table, or just the folders of the given days, each of which must exist.
+
+    A ``schema`` (DDL) that names the columns needed saves looking into the files for it.
+    """
     path = table_path(root, layer, table)
-    df = spark.read.option("basePath", path).parquet(path)
-    if days:
-        df = df.where(F.col(DAY).isin([_to_date(d) for d in days]))
-    return df
+    reader = spark.read.option("basePath", path)
+    if schema:
+        reader = reader.schema(schema)
+    try:
+        df = reader.parquet(*([day_path(root, layer, table, d) for d in days] if days else [path]))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingDay(f"{layer} {table} has no data for {', '.join(map(_iso, days or ['any day']))}") from e
+    return df.withColumn(DAY, F.col(DAY).cast("date"))
 
 
-def table_exists(spark: SparkSession, root: str, layer: str, table: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(table_path(root, layer, table)).schema
+        spark.read.schema(f"{DAY} date").parquet(path)
         return True
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
-def count_by_day(df: DataFrame, name: str = "rows") -> DataFrame:
-    return df.groupBy(DAY).agg(F.count(F.lit(1)).alias(name))
+def table_exists(spark: SparkSession, root: str, layer: str, table: str) -> bool:
+    return folder_exists(spark, table_path(root, layer, table))
+
+
+def stored_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]],
+                  days: list | None = None) -> dict[tuple[str, str, date], int]:
+    """Rows per layer, table and day, read back from the files of all tables in one go."""
+    paths = [day_path(root, *t, d) for t in tables for d in days] if days else [table_path(root, *t) for t in tables]
+    place = F.regexp_extract("_metadata.file_path", f"/([^/]+/[^/]+)/{DAY}=[^/]+/[^/]+$", 1)
+    day = F.regexp_extract("_metadata.file_path", f"/{DAY}=([^/]+)/[^/]+$", 1)
+    rows = spark.read.schema("_ingest_date string").option("recursiveFileLookup", True).parquet(*paths)
+    counts = rows.groupBy(place.alias("place"), day.alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {(*r["place"].split("/"), date.fromisoformat(r["day"])): r["n"] for r in counts}

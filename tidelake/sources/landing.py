@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..contracts import Contract
 from ..contracts.logistics import CONTRACTS, SOURCE_TABLES
+from .lake import MissingDay, folder_exists
 
 DAY = "ingest_date"
 
@@ -93,6 +94,9 @@ def read_landing_files(spark: SparkSession, landing_root: str, entity: str,
     paths = [f"{base}/ingest_date={d}" for d in days] if days else [base]
     schema = string_schema(contract)
     reader = spark.read.option("basePath", base)
+    for path in paths if days else ():
+        if not folder_exists(spark, path):
+            raise MissingDay(f"{entity} was not delivered: {path}")
     if contract.file_format == "csv":
         reader = reader.schema(schema).option("header", True).option("encoding", "UTF-8") \
             .option("multiLine", True).option("escape", '"')
