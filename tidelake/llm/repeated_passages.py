@@ -18,6 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,7 @@ GRAM = 40
 SUFFIXES = LENGTH - GRAM + 1  # grams in a window
 PIECE = 1 << 20
 BUCKET_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 BASE = 0xC6A4A7935BD1E995
 NO_ID = -(1 << 63)
 
@@ -39,6 +41,14 @@ BUCKETS = "bucket int, " + ", ".join(f"{c} binary" for c in TRAVELLING)
 SPANS = "doc_id long, tag int, spans binary"
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Rows that differ from the one before in any column, the first row included."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 def joined(left: np.ndarray, right: np.ndarray, at: int, length: int) -> np.ndarray:
     """Hashes of strings made of a left part and a right part of ``length`` bytes, ``at`` bytes on."""
     right = right[at:]
@@ -93,6 +103,15 @@ def holds_twice(gram: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a bounded number of text bytes, or a single text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["data"]).to_numpy(zero_copy_only=False).astype(np.int64))
+        edges = np.flatnonzero(changes(ends // SLICE_BYTES))
+        for begin, end in zip(edges, np.r_[edges[1:], len(ends)]):
+            yield batch.slice(begin, end - begin)
+
+
 def segments(texts: list[bytes]) -> dict[str, np.ndarray]:
     """Runs of neighbouring suffixes with one first digit; ``body`` hashes all that their windows cover.
 
@@ -144,8 +163,7 @@ def settle(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """
     order = np.lexsort((rows["start"], rows["tag"], rows["doc"], rows["body"], rows["digit"]))
     digit, body, doc, tag, start, known = (rows[c][order] for c in ("digit", "body", "doc", "tag", "start", "state"))
-    new_digit = np.r_[True, digit[1:] != digit[:-1]]
-    new_body = new_digit | np.r_[True, body[1:] != body[:-1]]
+    new_digit, new_body = changes(digit), changes(digit, body)
     first = np.maximum.accumulate(np.where(new_body, np.arange(len(order)), 0))
     later = (doc != doc[first]) | (tag != tag[first]) | (start != start[first])
     group = np.cumsum(new_digit) - 1
@@ -163,7 +181,7 @@ def packed_spans(rows: dict[str, np.ndarray], state: np.ndarray) -> pa.Table:
     at = at[np.lexsort((rows["start"][at], rows["tag"][at], rows["doc"][at]))]
     doc, tag = rows["doc"][at], rows["tag"][at]
     value = rows["start"][at].astype(np.int64) << 31 | rows["count"][at].astype(np.int64) << 2 | state[at]
-    edges = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]) if len(at) else np.zeros(0, int)
+    edges = np.flatnonzero(changes(doc, tag))
     return pa.table({"doc_id": doc[edges], "tag": pa.array(tag[edges], pa.int32()), "spans": pa.array(
         [v.tobytes() for v in np.split(value.astype("<i8"), edges[1:])][:len(edges)], pa.binary())})
 
@@ -177,11 +195,9 @@ def neighbours_together(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     at = np.flatnonzero(rows["state"] >= REPEATED)
     at = at[np.lexsort((rows["start"][at], rows["tag"][at], rows["doc"][at]))]
     kept = {c: rows[c][at] for c in TRAVELLING}
-    new = np.ones(len(at), bool)
-    new[1:] = kept["start"][1:] != kept["start"][:-1] + kept["count"][:-1]
-    for c in ("doc", "tag", "state"):
-        new[1:] |= kept[c][1:] != kept[c][:-1]
-    first = np.flatnonzero(new)
+    # Neighbours have the same start once the rows before them are taken off.
+    before = np.cumsum(kept["count"]) - kept["count"]
+    first = np.flatnonzero(changes(kept["doc"], kept["tag"], kept["state"], kept["start"].astype(np.int64) - before))
     count = np.add.reduceat(kept["count"], first) if len(first) else kept["count"]
     return {c: v[first] for c, v in kept.items()} | {"count": count}
 
@@ -192,7 +208,7 @@ def in_buckets(rows: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, n_
     state, several = settle(rows)
     order = np.lexsort((rows["start"], rows["tag"], rows["doc"], state == REPEATED, rows["digit"]))
     digit = rows["digit"][order]
-    envoy = order[np.r_[True, digit[1:] != digit[:-1]]] if len(order) else order
+    envoy = order[changes(digit)]
     # The earliest row of a digit tells other tasks about it; one with several bodies is unsettled here.
     told = {c: rows[c][envoy] for c in TRAVELLING}
     told["state"] = np.where(several[envoy], PARTLY, ALONE)
@@ -203,7 +219,7 @@ def in_buckets(rows: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, n_
     bucket = np.r_[told["digit"] % np.uint64(n_buckets), mixed(kept["doc"].astype(np.uint64)) % np.uint64(n_buckets)].astype(int)
     sent = {c: np.r_[told[c], kept[c]].astype(TYPES[c]) for c in TRAVELLING}
     order = np.lexsort((sent["start"], sent["tag"], sent["doc"], bucket))
-    edges = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0]) if len(order) else np.zeros(0, int)
+    edges = np.flatnonzero(changes(bucket[order]))
     parts = {c: [v.tobytes() for v in np.split(sent[c][order], edges[1:])][:len(edges)] for c in TRAVELLING}
     return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges], pa.int32()),
                                        *(pa.array(parts[c], pa.binary()) for c in TRAVELLING)], ["bucket", *TRAVELLING])
@@ -273,11 +289,11 @@ def remove_repeats(docs: DataFrame, whole: bool = False, finish: Callable[[bytes
     n_buckets = size // BUCKET_BYTES + 1
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield in_buckets(segments(batch["data"].to_pylist()), batch["doc_id"].to_numpy(), batch["tag"].to_numpy(), n_buckets)
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             spans = [np.frombuffer(s, "<i8") for s in batch["spans"].to_pylist()]
             yield in_buckets(windows(batch["data"].to_pylist(), spans), batch["doc_id"].to_numpy(), batch["tag"].to_numpy(), n_buckets)
 
@@ -287,7 +303,7 @@ def remove_repeats(docs: DataFrame, whole: bool = False, finish: Callable[[bytes
 
     def apply(last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 out = []
                 for doc_id, tag_, data, found, before in zip(*(batch[c].to_pylist() for c in ("doc_id", "tag", "data", "found", "before"))):
                     spans = np.concatenate([joined_spans(found), np.frombuffer(before or b"", "<i8")])
