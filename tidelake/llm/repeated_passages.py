@@ -38,7 +38,7 @@ ALONE, PARTLY, REPEATED, UNSETTLED = range(4)
 TRAVELLING = ["digit", "body", "doc", "tag", "start", "count", "state"]
 TYPES = dict(zip(TRAVELLING, ["<u8", "<u4", "<i8", "<i4", "<u4", "<u4", "u1"]))
 BUCKETS = "bucket int, " + ", ".join(f"{c} binary" for c in TRAVELLING)
-SPANS = "doc_id long, tag int, spans binary"
+SPANS = "doc_id long, tag int, span long"
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -175,15 +175,11 @@ def settle(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return state, several
 
 
-def packed_spans(rows: dict[str, np.ndarray], state: np.ndarray) -> pa.Table:
-    """Repeated and unsettled rows, gathered by document."""
+def span_rows(rows: dict[str, np.ndarray], state: np.ndarray) -> pa.Table:
+    """Repeated and unsettled rows: start, number of suffixes and state in one number."""
     at = np.flatnonzero(state >= REPEATED)
-    at = at[np.lexsort((rows["start"][at], rows["tag"][at], rows["doc"][at]))]
-    doc, tag = rows["doc"][at], rows["tag"][at]
     value = rows["start"][at].astype(np.int64) << 31 | rows["count"][at].astype(np.int64) << 2 | state[at]
-    edges = np.flatnonzero(changes(doc, tag))
-    return pa.table({"doc_id": doc[edges], "tag": pa.array(tag[edges], pa.int32()), "spans": pa.array(
-        [v.tobytes() for v in np.split(value.astype("<i8"), edges[1:])][:len(edges)], pa.binary())})
+    return pa.table({"doc_id": rows["doc"][at], "tag": pa.array(rows["tag"][at], pa.int32()), "span": value})
 
 
 def unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -234,7 +230,7 @@ def settle_bucket(found: pa.Table) -> pa.Table:
         settled = settle(open_rows)[0]
         # Rows that stand for several bodies are unsettled already, where they came from.
         state[~done] = np.where(open_rows["state"] == PARTLY, ALONE, settled)
-    return packed_spans(rows, state)
+    return span_rows(rows, state)
 
 
 def removed_runs(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,10 +260,6 @@ def kept_bytes(data: bytes, spans: np.ndarray, whole: bool) -> tuple[int, int, b
     return int((end - begin).sum()), len(begin), b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def joined_spans(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or ()), "<i8")
-
-
 def unchanged(kept: bytes) -> bytes:
     return kept
 
@@ -299,14 +291,14 @@ def remove_repeats(docs: DataFrame, whole: bool = False, finish: Callable[[bytes
 
     def spans_of(sent: DataFrame) -> DataFrame:
         spans = sent.groupBy("bucket").applyInArrow(settle_bucket, SPANS)
-        return spans.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("found"))
+        return spans.groupBy("doc_id", "tag").agg(F.collect_list("span").alias("found"))
 
     def apply(last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 out = []
                 for doc_id, tag_, data, found, before in zip(*(batch[c].to_pylist() for c in ("doc_id", "tag", "data", "found", "before"))):
-                    spans = np.concatenate([joined_spans(found), np.frombuffer(before or b"", "<i8")])
+                    spans = np.concatenate([np.array(found or (), "<i8"), np.frombuffer(before or b"", "<i8")])
                     if not last and (spans & 3 == UNSETTLED).any():
                         out.append((doc_id, tag_, len(data), None, None, data, spans.tobytes()))
                     else:
