@@ -19,6 +19,16 @@ def test_main_text_keeps_the_article_only():
     assert main_text("plain &lt;text&gt") == "plain <text>"
 
 
+@pytest.mark.parametrize("around, article", [
+    ('<div class="content has-sidebar">', '<article>'), ('<div class="sidebar">', '<article>'),
+    ('<div id="social">', '<main class="notice">'), ('<div>', '<article class="post category-cookies">'),
+    ('<div>', '<article class="post"><div class="no-comments">'),
+])
+def test_names_around_an_article_do_not_remove_it(around, article):
+    page = f'<body><p>Outside</p>{around}{article}<p>Story</p><div class="share_buttons">Share</div></div></body>'
+    assert main_text(page) == "Story"
+
+
 def test_subtrees_on_many_pages_of_a_host_are_templates(spark):
     box = "<div><p>Read our other stories</p></div>"
     rows = [(i, "http://one.example/a", f"<body>{box}<p>Story {i}</p></body>") for i in range(12)]

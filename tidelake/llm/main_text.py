@@ -33,19 +33,30 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption td th
 BLOCKS = PROSE - {"td", "th"} | frozenset("article aside body div fieldset figure footer form header hr main nav section".split())
 ROOTS = ("article", "main")
 UNWANTED = frozenset("aside button dialog footer form head menu nav object select".split())
-UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices popup promo
-    related share sharing sidebar social sponsored subscribe""".split())
+# Whole class names, ids and roles, with "-" for "_".
+UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-wrapper
+    banner breadcrumb breadcrumbs comment comments comment-form comment-list comment-respond comments-area comments-section
+    consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus-thread footer
+    main-menu main-nav main-navigation menu nav navbar nav-menu navigation newsletter newsletter-signup notice notices
+    page-footer popup post-navigation promo related related-articles related-posts related-stories share share-bar
+    share-buttons sharing sidebar site-footer site-nav site-navigation social social-links social-share sponsored
+    subscribe""".split())
 
 
 class Element:
-    __slots__ = ("tag", "parts", "unwanted", "opening", "digest")
+    __slots__ = ("tag", "parts", "named", "holds_article", "opening", "digest")
 
     def __init__(self, tag: str, opening: str = ""):
         self.tag, self.opening, self.digest = tag, opening, 0
         self.parts: list[Element | str] = []
-        names = {w for m in NAMES.finditer(opening) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())}
-        self.unwanted = tag in UNWANTED or not names.isdisjoint(UNWANTED_NAMES)
+        names = {w for m in NAMES.finditer(opening) for w in "".join(filter(None, m.groups())).lower().replace("_", "-").split()}
+        self.named = not names.isdisjoint(UNWANTED_NAMES)
+        self.holds_article = tag in ROOTS
+
+    @property
+    def unwanted(self) -> bool:
+        """Names tell nothing about an article or what is laid out around it."""
+        return self.tag in UNWANTED or self.named and not self.holds_article
 
 
 def parse(page: str) -> Element:
@@ -74,6 +85,9 @@ def parse(page: str) -> Element:
                     break
         element = Element(tag, found["attributes"])
         stack[-1].parts.append(element)
+        if tag in ROOTS:
+            for around in stack:
+                around.holds_article = True
         if tag not in VOID and not found["attributes"].endswith("/"):
             stack.append(element)
     stack[-1].parts.append(page[at:])
