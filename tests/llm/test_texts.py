@@ -41,6 +41,16 @@ def test_subtrees_on_many_pages_of_a_host_are_templates(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_copied_stories_are_no_templates(spark):
+    menu = "<div>All topics</div>"
+    copied = [f"{menu}<article><div>Copied story</div></article>"] * 12 + [f"{menu}<p>Copied page</p>"] * 12
+    quoting = [f"{menu}<p>Report {i}</p><p>Shared statement</p>" for i in range(12)]
+    others = [f"{menu}<p>Story {i}</p>" for i in range(130)]
+    rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(copied + quoting + others)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (0, 12, 24, 36)] == ["Copied story", "Copied page", "Report 0\n\nShared statement", "Story 0"]
+
+
 @pytest.mark.parametrize("text, expected", [
     (None, (0, 0, 0, 0, 0)), ("a b\x0bc", (3, 3, 0, 0, 0)), ("é$ x\né$ x\n\n", (4, 6, 2, 1, 0)),
     ("a b c d e f a b c d e", (11, 11, 0, 0, 10)), ("a a a a a a", (6, 6, 0, 0, 6)),

@@ -1,8 +1,9 @@
 """Main text of web pages after the removal of site templates.
 
-Every page is parsed into elements, and each element's subtree is hashed. Spark counts on how many
-pages of its host a subtree stands; one that recurs on many is part of the site's template and is
-deleted from all of them. Menus, adverts and the like that differ from page to page are recognised
+Every page is parsed into elements, and each element's subtree is hashed. Spark counts with how many
+different main texts of its host a subtree stands; one that recurs with many, and with a good share
+of them all, is part of the site's template and is deleted from all pages. Copies of a page under
+other addresses or from later visits have the same main text, so they count once. Menus, adverts and the like that differ from page to page are recognised
 by their element or class. Paragraphs inside an article are authored text, which many pages may
 quote, so recurrence doesn't count against them.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidelake.llm.tables import corpus_table, stored
 
 MIN_PAGES = 10
+MIN_SHARE = 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -107,13 +109,16 @@ def walk(element: Element, authored: bool = False) -> Iterator[tuple[Element, bo
         pending += [(p, below, False) for p in e.parts if isinstance(p, Element)]
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def digest_subtrees(root: Element) -> set[int]:
     """Hash every subtree; the result holds those that may belong to a template."""
     found = set()
     for e, prose in walk(root):
         text = "\0".join(" ".join(p.split()) if isinstance(p, str) else str(p.digest) for p in e.parts)
-        e.digest = int.from_bytes(blake2b(f"{e.tag}\0{e.opening}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(),
-                                  "little", signed=True)
+        e.digest = digest(f"{e.tag}\0{e.opening}\0{text}")
         if e is not root and e.tag in BLOCKS and e.tag not in ROOTS and not prose:
             found.add(e.digest)
     return found
@@ -151,6 +156,10 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
     root = parse(page)
     if templates:
         digest_subtrees(root)
+    return text_of(root, templates)
+
+
+def text_of(root: Element, templates: frozenset[int]) -> str:
     for tag in ROOTS:
         found = [blocks_of(e, templates, True) for e in outermost(root, tag)]
         if any(found):
@@ -169,12 +178,15 @@ def outermost(root: Element, tag: str) -> list[Element]:
     return found
 
 
-def subtree_digests():
-    """A column function from a page to the digests of its possible templates."""
+def page_digests():
+    """A column function from a page to the digests of its main text and of its possible templates."""
 
-    @F.pandas_udf("array<long>")
-    def digests(pages: pd.Series) -> pd.Series:
-        return pd.Series([sorted(digest_subtrees(parse(p))) if p else [] for p in pages], dtype=object)
+    @F.pandas_udf("content long, subtrees array<long>")
+    def digests(pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for root in (parse(p) if p else None for p in pages):
+            rows.append((digest(text_of(root, frozenset())), sorted(digest_subtrees(root))) if root else (None, []))
+        return pd.DataFrame({"content": pd.array([c for c, _ in rows], "Int64"), "subtrees": [s for _, s in rows]})
 
     return digests
 
@@ -189,16 +201,26 @@ def text_without():
     return text
 
 
-def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def templates_of(subtrees: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Host and subtree of every template among ``subtrees`` (host, content, subtree)."""
+    place = ["host", "subtree"]
+    often = subtrees.where("subtree is not null").groupBy(place).agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    contents = subtrees.join(often.select(place), place).groupBy(place).agg(F.count_distinct("content").alias("n"))
+    hosts = subtrees.groupBy("host").agg(F.count_distinct("content").alias("of"))
+    return (contents.where(F.col("n") >= min_pages).join(hosts, "host")
+            .where(F.col("n") >= min_share * F.col("of")).select(place))
+
+
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html), null or empty pages giving "".
 
-    A subtree is a template if it stands on ``min_pages`` pages of its host. Pages without a host
-    count as one site. Rows that repeat a page_id keep a row each.
+    A subtree is a template if it stands on ``min_pages`` pages of its host with different main
+    texts, and on ``min_share`` of all such pages. Pages without a host count as one site. Rows that repeat a page_id keep a row each.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    subtrees = stored(pages.select("page_id", host.alias("host"), F.explode(subtree_digests()("html")).alias("subtree")), "subtrees")
-    templates = stored(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-                       .where(F.col("pages") >= min_pages).select("host", "subtree"), "templates")
+    digests = pages.select("page_id", host.alias("host"), page_digests()("html").alias("d"))
+    subtrees = stored(digests.select("page_id", "host", "d.content", F.explode_outer("d.subtrees").alias("subtree")), "subtrees")
+    templates = stored(templates_of(subtrees, min_pages, min_share), "templates")
     by_page = (subtrees.join(templates, ["host", "subtree"]).groupBy("page_id")
                .agg(F.collect_set("subtree").alias("templates")).withColumnRenamed("page_id", "on_page"))
     text = text_without()("html", "templates")
