@@ -29,6 +29,22 @@ def test_names_around_an_article_do_not_remove_it(around, article):
     assert main_text(page) == "Story"
 
 
+COMMENT = '<ol class="comment-list"><li><article class="comment-body"><p>Nice!</p></article></li></ol>'
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>Part 1</p></article><div><article><p>The second part</p></article></div>", "Part 1\n\nThe second part"),
+    ("<main><h1>Live</h1><article>10:00 Start</article><p>Between</p><article>11:00 End</article></main>",
+     "Live\n\n10:00 Start\n\nBetween\n\n11:00 End"),
+    (f'<article><p>Story</p>{COMMENT}</article><article class="teaser">Read on</article>', "Story"),
+    (f"<main><p>Story</p>{COMMENT}</main>", "Story"),
+    (f"<div><p>Story</p></div>{COMMENT}", "Story\n\nNice!"),
+    ('<article class="teaser">One</article><article class="teaser">Two</article>', "One\n\nTwo"),
+])
+def test_all_articles_of_a_page_are_kept(page, text):
+    assert main_text(page) == text
+
+
 def test_subtrees_on_many_pages_of_a_host_are_templates(spark):
     box = "<div><p>Read our other stories</p></div>"
     rows = [(i, "http://one.example/a", f"<body>{box}<p>Story {i}</p></body>") for i in range(12)]

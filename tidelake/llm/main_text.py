@@ -43,22 +43,33 @@ UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising ad
     page-footer popup post-navigation promo related related-articles related-posts related-stories share share-bar
     share-buttons sharing sidebar site-footer site-nav site-navigation social social-links social-share sponsored
     subscribe""".split())
+# Names that tell comments and teasers from the articles of a page.
+ASIDE_NAMES = frozenset("""ad advert advertisement comment comment-body comment-list comments comments-area comments-section
+    disqus disqus-thread promo related related-articles related-posts related-stories replies reply sponsored teaser
+    teasers""".split())
 
 
 class Element:
-    __slots__ = ("tag", "parts", "named", "holds_article", "opening", "digest")
+    __slots__ = ("tag", "parts", "named", "aside", "holds_article", "opening", "digest")
 
     def __init__(self, tag: str, opening: str = ""):
         self.tag, self.opening, self.digest = tag, opening, 0
         self.parts: list[Element | str] = []
         names = {w for m in NAMES.finditer(opening) for w in "".join(filter(None, m.groups())).lower().replace("_", "-").split()}
         self.named = not names.isdisjoint(UNWANTED_NAMES)
-        self.holds_article = tag in ROOTS
+        self.aside = not names.isdisjoint(ASIDE_NAMES)
+        self.holds_article = False
 
-    @property
-    def unwanted(self) -> bool:
-        """Names tell nothing about an article or what is laid out around it."""
-        return self.tag in UNWANTED or self.named and not self.holds_article
+    def unwanted(self, asides: bool) -> bool:
+        """Names tell nothing about an article or what is laid out around it, except for comments and
+        teasers, which are wanted with ``asides``."""
+        if self.tag in UNWANTED:
+            return True
+        return self.aside and not asides if self.holds_article or self.tag in ROOTS else self.named
+
+    def authored(self) -> int:
+        """2 for an article, 1 for a main element around articles, 0 for others."""
+        return 0 if self.tag not in ROOTS else 1 if self.tag == "main" and self.holds_article else 2
 
 
 def parse(page: str) -> Element:
@@ -96,16 +107,16 @@ def parse(page: str) -> Element:
     return root
 
 
-def walk(element: Element, authored: bool = False) -> Iterator[tuple[Element, bool]]:
+def walk(element: Element) -> Iterator[tuple[Element, bool]]:
     """All elements below this one, children first, and whether each is prose of an article."""
-    pending = [(element, authored, False)]
+    pending = [(element, 0, False)]
     while pending:
         e, inside, done = pending.pop()
         if done:
-            yield e, inside and e.tag in PROSE
+            yield e, inside == 2 and e.tag in PROSE
             continue
         pending.append((e, inside, True))
-        below = inside or e.tag in ROOTS
+        below = max(inside, e.authored())
         pending += [(p, below, False) for p in e.parts if isinstance(p, Element)]
 
 
@@ -124,10 +135,10 @@ def digest_subtrees(root: Element) -> set[int]:
     return found
 
 
-def blocks_of(root: Element, templates: frozenset[int], authored: bool) -> list[str]:
+def blocks_of(root: Element, templates: frozenset[int], asides: bool) -> list[str]:
     """Text blocks in page order without unwanted elements and templates."""
     blocks, line = [], []
-    pending: list = [(root, authored)]
+    pending: list = [(root, root.authored())]
     while pending:
         part, inside = pending.pop()
         if part is None:
@@ -140,17 +151,17 @@ def blocks_of(root: Element, templates: frozenset[int], authored: bool) -> list[
             line.append(" ")
         if not isinstance(part, Element):
             continue
-        prose = inside and part.tag in PROSE
-        if part.unwanted or part.tag == "header" and not inside or part.digest in templates and not prose and part is not root:
+        prose = inside == 2 and part.tag in PROSE
+        if part.unwanted(asides) or part.tag == "header" and not inside or part.digest in templates and not prose and part is not root:
             continue
         edge = [(None, inside)] if part.tag in BLOCKS else []
-        below = inside or part.tag in ROOTS
+        below = max(inside, part.authored())
         pending += [*edge, *((p, below) for p in reversed(part.parts)), *edge]
     return blocks
 
 
 def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
-    """The article's blocks joined by empty lines; without an article element, the page's."""
+    """The blocks of all articles and main elements, joined by empty lines; without any, the page's."""
     if not page:
         return ""
     root = parse(page)
@@ -160,20 +171,21 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 
 def text_of(root: Element, templates: frozenset[int]) -> str:
-    for tag in ROOTS:
-        found = [blocks_of(e, templates, True) for e in outermost(root, tag)]
-        if any(found):
-            return "\n\n".join(max(found, key=lambda blocks: sum(map(len, blocks))))
-    return "\n\n".join(blocks_of(root, templates, False))
+    """Comments and teasers are left out if there is an article besides them."""
+    blocks = [b for e in outermost(root) for b in blocks_of(e, templates, False)]
+    return "\n\n".join(blocks or blocks_of(root, templates, True))
 
 
-def outermost(root: Element, tag: str) -> list[Element]:
+def outermost(root: Element) -> list[Element]:
+    """Articles and main elements in page order, without those inside others."""
     found, pending = [], [root]
     while pending:
         e = pending.pop()
-        if e.tag == tag and not e.unwanted:
+        if e.unwanted(False):
+            continue
+        if e.tag in ROOTS:
             found.append(e)
-        elif not e.unwanted:
+        else:
             pending += [p for p in reversed(e.parts) if isinstance(p, Element)]
     return found
 
