@@ -108,10 +108,36 @@ def test_language_of_held_out_documents(spark):
 
 
 def test_notices_are_found_wherever_they_stand(spark):
-    texts = made_up_texts(len(licenses.NOTICES) + 1)
-    rows = [(i, f"{texts[i]} {notice} {texts[i]}") for i, notice in enumerate(licenses.NOTICES.values())]
-    docs = spark.createDataFrame([*rows, (99, texts[-1])], "doc_id long, text string")
+    notices = [(name, notice) for name, wordings in licenses.NOTICES.items() for notice in wordings]
+    texts = made_up_texts(len(notices) + 1)
+    rows = [(i, f"{texts[i]} {notice} {texts[i]}") for i, (_, notice) in enumerate(notices)]
+    docs = spark.createDataFrame([*rows, (9999, texts[-1])], "doc_id long, text string")
     got = sorted((r["doc_id"], r["license"], r["first_word"]) for r in licenses.find_notices(docs).collect())
-    assert got == [(i, name, len(texts[i].split())) for i, name in enumerate(licenses.NOTICES)]
+    assert got == [(i, name, len(texts[i].split())) for i, (name, _) in enumerate(notices)]
     assert licenses.find_notices(odd_documents(spark)).count() == 0
     assert len(DOCUMENTS) == odd_documents(spark).count()
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Frob is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License\n"
+     "# as published by the Free Software Foundation; either version 3 of the License, or\n# (at your option) any later version.",
+     ["GPL-3.0"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
+     " License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.", ["LGPL-2.1"]),
+    ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3"
+     " of the License, or (at your option) any later version.", ["AGPL-3.0"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,"
+     " provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain. Anyone is free to copy it.", ["Unlicense"]),
+    ("Our photos are shared under CC BY 4.0, unless noted.", ["CC-BY-4.0"]),
+    ("The code of this project is licensed under the MIT license, see there.", ["MIT"]),
+    ("All of it is licensed under the GNU General Public License, version 2, and no other.", ["GPL-2.0"]),
+    ("You may use it under the terms of the Apache License 2.0 or, if you like, it is available under the MIT License.",
+     ["Apache-2.0", "MIT"]),
+    ("The license of the harbour was granted under the terms of the old contract.", []),
+])
+def test_notices_in_other_words(text, names):
+    factors = licenses.minhash_factors(188)
+    known = licenses.prepared(licenses.NOTICES, factors)
+    for around in ("", " ".join(made_up_texts(9))):
+        assert [name for name, _, _ in licenses.notices_in(f"{around} {text} {around}", known, factors)] == names

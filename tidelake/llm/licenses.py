@@ -1,14 +1,18 @@
 """License notices inside documents.
 
-Texts are read as overlapping windows of words, as long as each known notice. A window whose MinHash
-values agree with a notice's in any band is a candidate. The number of bands follows from the
+Around shingles of known notices, texts are read as overlapping windows of words, as long as each
+notice. A window whose MinHash values agree with a notice's in any band is a candidate. The number of bands follows from the
 chance of a collision asked for, at the least similarity that a matching window can have. What
-share of the notice's shingles really stands there then decides.
+share of the notice's shingles really stands there then decides. Licenses and their versions share
+much of their wording, so of notices that overlap only the one that fits best counts.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidelake.llm.shingles import minhash_factors, permuted, shingle_hashes, smallest
+from tidelake.llm.shingles import WORDS, minhash_factors, permuted, shingle_hashes, smallest
 from tidelake.llm.tables import corpus_table
 
 CONTAINED = 0.8
@@ -24,20 +28,84 @@ BAND_ROWS = 2
 COLLISION = 0.999
 PIECE = 1 << 16
 
-# Notices by which texts declare their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                    " provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-                 " associated documentation files, to deal in the Software without restriction",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+# Names that follow on words such as "licensed under the".
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3", "GNU AGPL v3",
+                 "GNU AGPLv3", "AGPLv3 license", "AGPL-3.0 license"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 license",
+                   "Apache-2.0 license", "Apache Software License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero v1.0", "Creative Commons CC0 1.0"],
+    **{f"CC-{short}-4.0": [f"CC {short} 4.0", f"Creative Commons {short} 4.0", f"Creative Commons {name} 4.0"]
+       for short, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                           "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
+    "GPL": ["GNU General Public License", "GNU GPL license"],
+    **{f"GPL-{v}.0": [f"GNU General Public License version {v}", f"GNU General Public License v{v}", f"GNU GPL version {v}",
+                      f"GNU GPL v{v}", f"GNU GPLv{v}", f"GPLv{v} license", f"GPL-{v}.0 license"] for v in (2, 3)},
+    "ISC": ["ISC License"],
+    **{f"LGPL-{v}": [f"GNU Lesser General Public License version {v}", f"GNU Lesser General Public License v{v}",
+                     f"GNU LGPL version {v}", f"GNU LGPL v{v}", f"LGPL v{v} license"] for v in ("2.1", "3")},
+    "MIT": ["MIT License", "MIT licence", "Expat License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": ["Unlicense license"],
 }
+LEADS = [f"{verb} under{article}" for verb in ("licensed", "released", "distributed", "available", "published", "provided",
+                                               "shared", "is licensed", "is released", "is available")
+         for article in ("", " the", " a")] + ["the terms of the", "terms of the", "covered by the", "subject to the"]
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met:")
+_BSD_TERMS = (_BSD + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
+              " the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this"
+              " list of conditions and the following disclaimer in the documentation and/or other materials provided with"
+              " the distribution.")
+
+
+def _gnu_header(name: str, version: str) -> str:
+    return (f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software"
+            f" Foundation, either version {version} of the License, or (at your option) any later version")
+
+
+# Standard headers, and the passages by which the text of a license itself is known.
+PASSAGES = {
+    "AGPL-3.0": [_gnu_header("Affero General Public License", "3"),
+                 "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": [_BSD_TERMS + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"],
+    "BSD-3-Clause": [_BSD, _BSD_TERMS + " 3. Neither the name of the copyright holder nor the names of its contributors may be"
+                     " used to endorse or promote products derived from this software without specific prior written permission."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "GPL-2.0": [_gnu_header("General Public License", "2"), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": [_gnu_header("General Public License", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+                "This work is licensed under the GNU General Public License, version 3."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": [_gnu_header("Lesser General Public License", "2.1"),
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3": [_gnu_header("Lesser General Public License", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+            " documentation files, to deal in the Software without restriction",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+            ' documentation files (the "Software"), to deal in the Software without restriction, including without limitation'
+            " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0 1. Definitions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
+
+def all_notices() -> dict[str, list[str]]:
+    """Every known notice of each license. One has to fill a shingle, or it would match nothing."""
+    notices = {name: list(texts) for name, texts in PASSAGES.items()}
+    for name, titles in NAMES.items():
+        wordings = [f"{lead} {title}" for lead in LEADS for title in titles]
+        notices.setdefault(name, []).extend(w for w in wordings if len(re.findall(r"\w+", w)) >= WORDS)
+    return notices
+
+
+NOTICES = all_notices()
 
 
 def bands_needed(similarity: float, rows: int, chance: float) -> int:
@@ -55,15 +123,22 @@ class Notice:
     keys: np.ndarray
 
 
+@dataclass(frozen=True)
+class Known:
+    notices: list[Notice]
+    shingles: np.ndarray  # of all notices, in order
+    owners: list[list[int]]  # the notices that hold each of them
+
+
 def band_keys(minima: np.ndarray) -> np.ndarray:
     """Join the rows of each band into one number."""
     halves = minima.astype(np.uint64).reshape(-1, BAND_ROWS, minima.shape[1])
     return halves[:, 0] << np.uint64(32) | halves[:, 1]
 
 
-def prepared(notices: dict[str, str], factors: np.ndarray) -> list[Notice]:
-    out = []
-    for name, text in notices.items():
+def prepared(notices: dict[str, list[str]], factors: np.ndarray) -> Known:
+    out, owners = [], defaultdict(list)
+    for name, text in ((name, text) for name, texts in notices.items() for text in texts):
         shingles = shingle_hashes(text)
         n = len(shingles)
         stride = max(1, n // 4)
@@ -71,33 +146,63 @@ def prepared(notices: dict[str, str], factors: np.ndarray) -> list[Notice]:
         shared = max(1.0, math.ceil(CONTAINED * n) - stride / 2)
         bands = min(bands_needed(shared / (2 * n - shared), BAND_ROWS, COLLISION), len(factors) // BAND_ROWS)
         keys = band_keys(smallest(permuted(shingles, factors[:bands * BAND_ROWS]), n))
+        for shingle in np.unique(shingles).tolist():
+            owners[shingle].append(len(out))
         out.append(Notice(name, np.unique(shingles), stride, bands, keys))
-    return out
-
-
-def notices_in(text: str | None, notices: list[Notice], factors: np.ndarray) -> list[tuple[str, int, float]]:
-    """Name, first word and contained share of every notice found, each occurrence once."""
-    found, hashes = [], shingle_hashes(text)
-    longest = max((len(n.shingles) for n in notices), default=0)
-    most = max((n.bands for n in notices), default=0) * BAND_ROWS
-    for start in range(0, len(hashes), PIECE):
-        piece = hashes[start:start + PIECE + longest]
-        values = permuted(piece, factors[:most])
-        for notice in notices:
-            width = min(len(notice.shingles), len(piece))
-            minima = smallest(values[:notice.bands * BAND_ROWS], width)[:, :PIECE:notice.stride]
-            end = -1
-            for at in np.flatnonzero((band_keys(minima) == notice.keys).any(0)) * notice.stride:
-                near = max(0, at - notice.stride)
-                hits = np.flatnonzero(np.isin(piece[near:at + width + notice.stride], notice.shingles)) + near
-                share = len(np.unique(piece[hits])) / len(notice.shingles)
-                if share >= CONTAINED and hits[0] > end:
-                    found.append((notice.name, int(start + hits[0]), share))
-                    end = hits[-1]
-    return found
-
-
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+    return Known(out, np.array(sorted(owners), np.uint64), [owners[s] for s in sorted(owners)])
+
+
+def notices_in(text: str | None, known: Known, factors: np.ndarray) -> list[tuple[str, int, float]]:
+    """License, first word and contained share of every notice found, each occurrence once."""
+    hashes = shingle_hashes(text)
+    if not len(hashes) or not known.notices:
+        return []
+    which = np.minimum(np.searchsorted(known.shingles, hashes), len(known.shingles) - 1)
+    hits = np.flatnonzero(known.shingles[which] == hashes)
+    longest = 2 * max(len(n.shingles) for n in known.notices)
+    found = []
+    for near in np.split(hits, np.flatnonzero((np.diff(hits) > longest) | (np.diff(hits // PIECE) > 0)) + 1) if len(hits) else []:
+        start = max(0, int(near[0]) - longest)
+        piece = hashes[start:near[-1] + longest + 1]
+        held = Counter(i for s in np.unique(which[near]).tolist() for i in known.owners[s])
+        # A notice that goes on in the next piece is seen whole from there or from here.
+        likely = [known.notices[i] for i, n in held.items() if n >= CONTAINED * len(known.notices[i].shingles)]
+        values = permuted(piece, factors[:max((n.bands for n in likely), default=0) * BAND_ROWS])
+        for notice in likely:
+            found += [(score, start + first, start + last, notice.name, share)
+                      for score, first, last, share in occurrences(notice, piece, values)]
+    return best_of(found)
+
+
+def occurrences(notice: Notice, piece: np.ndarray, values: np.ndarray) -> Iterator[tuple[float, int, int, float]]:
+    """Score, first and last word and contained share of a notice at every window that holds it.
+
+    Neighbouring windows may give the same occurrence, some only in part.
+    """
+    size = len(notice.shingles)
+    width = min(size, len(piece))
+    minima = smallest(values[:notice.bands * BAND_ROWS], width)
+    starts = np.unique(np.r_[0:minima.shape[1]:notice.stride, minima.shape[1] - 1])
+    for at in starts[(band_keys(minima[:, starts]) == notice.keys).any(0)]:
+        near = max(0, at - notice.stride)
+        hits = np.flatnonzero(np.isin(piece[near:at + width + notice.stride], notice.shingles)) + near
+        n = len(np.unique(piece[hits]))
+        if n >= CONTAINED * size:
+            # What is missing weighs so much that the least share allowed scores 0.
+            yield n - (size - n) * CONTAINED / (1 - CONTAINED), int(hits[0]), int(hits[-1]) + WORDS - 1, n / size
+
+
+def best_of(found: list[tuple[float, int, int, str, float]]) -> list[tuple[str, int, float]]:
+    """The notices in text order, without those that overlap one with a higher score."""
+    kept: list[tuple[int, int, str, float]] = []
+    for _, first, last, name, share in sorted(found, key=lambda f: (-f[0], f[2] - f[1], f[1:])):
+        i = bisect(kept, (first,))
+        if (i == 0 or kept[i - 1][1] < first) and (i == len(kept) or last < kept[i][0]):
+            kept.insert(i, (first, last, name, share))
+    return [(name, first, share) for first, _, name, share in kept]
+
+
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """A row for every notice in a document: its license, first word (from 0) and contained share.
 
     Null and empty texts have none. Rows that repeat a document are each searched.
