@@ -77,6 +77,10 @@ def test_repeated_passages_equal_brute_force(spark):
             at = rng.randint(0, 350)
             text += rng.choice(passages)[at:at + rng.randint(50, 250)] + rng.choice(["", "x", "a" * 300, "ab" * 120])
         rows.append((i, text))
+    for i in range(200, 290):  # lines that repeat at about the number of grams in a window
+        line = "".join(rng.choice("abcdefgh ") for _ in range(60 + i % 3))
+        around = "".join(rng.choice("abcd ") for _ in range(i % 2 * 90))
+        rows.append((i, around + line * 3 + around[::-1]))
     docs = spark.createDataFrame([*rows, (500, None), (501, "")], "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: bytes(r["data"]) for r in remove_repeats(docs).select("row.doc_id", "data").collect()}
     assert got == kept_by_brute_force([*rows, (500, None), (501, "")])

@@ -113,7 +113,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def segments(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Runs of neighbouring suffixes with one first digit; ``body`` hashes all that their windows cover.
+    """Runs of neighbouring suffixes that select the same gram at the same place; ``body`` hashes all that their windows cover.
 
     A suffix whose window holds its digit twice is a run of its own.
     """
@@ -122,7 +122,9 @@ def segments(texts: list[bytes]) -> dict[str, np.ndarray]:
         gram, window = window_hashes(data)
         digits = smallest(gram, SUFFIXES)
         digit, window, tied = digits[position], window[position], holds_twice(gram, digits)[position]
-        new = np.r_[True, (digit[1:] != digit[:-1]) | (position[1:] != position[:-1] + 1) | tied[1:] | tied[:-1]]
+        # Where the selected gram is a window's first, the next window selects another, though it may be equal.
+        last = gram[position] == digit
+        new = np.r_[True, last[:-1] | (digit[1:] != digit[:-1]) | (position[1:] != position[:-1] + 1) | tied[1:] | tied[:-1]]
         first = np.flatnonzero(new)
         run = np.arange(len(new)) - np.repeat(first, np.diff(np.r_[first, len(new)]))
         # Up to 101 windows, the first and the last one cover the whole run.
