@@ -107,6 +107,18 @@ def test_language_of_held_out_documents(spark):
     assert language.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_languages_without_labels_are_rejected(spark):
+    endings = {"aa": "tion ing the and", "bb": "heit ung der und", "cc": "eaux ment les une", "dd": "zione ato gli ed", None: "ksi ssa yö ovat"}
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice("mnprst") + rng.choice(endings[lang].split()) for _ in range(40)), lang)
+            for i, lang in enumerate(rng.choices(list(endings), k=600))]
+    rows += [(i, " ".join("".join(rng.choices("qxzwkvj", k=6)) for _ in range(40)), None) for i in range(600, 700)]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    known = [r["accepted"] for r in got if r["held_out"] and rows[r["doc_id"]][2]]
+    unknown = [r["accepted"] for r in got if not rows[r["doc_id"]][2]]
+    assert sum(known) >= 0.95 * len(known) and sum(unknown) <= 0.05 * len(unknown)
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     notices = [(name, notice) for name, wordings in licenses.NOTICES.items() for notice in wordings]
     texts = made_up_texts(len(notices) + 1)

@@ -131,7 +131,8 @@ def fit_language(docs: DataFrame, *, per_language: int = 500, most_languages: in
     least = np.quantile(p.max(1)[good], most_rejected) if good.any() else 0.0
     wrong = p.max(1)[~good]
     # No higher than the best mistake: what lies above it need not be rejected.
-    least = min(least, wrong.max() if len(wrong) else 1.5 / (len(languages) + 0.5))
+    if len(wrong):
+        least = min(least, wrong.max())
     return LanguageModel(languages, (scores * heat).astype(np.float32), bias * heat, float(least))
 
 
