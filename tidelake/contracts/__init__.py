@@ -1,4 +1,4 @@
-from .model import Contract, Field, Range, Reference, parents_first
+from .model import Contract, Field, Reference, parents_first
 from . import logistics
 
-__all__ = ["Contract", "Field", "Range", "Reference", "parents_first", "logistics"]
+__all__ = ["Contract", "Field", "Reference", "parents_first", "logistics"]

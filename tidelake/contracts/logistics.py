@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from .model import Contract, Field, Range, Reference
+from .model import Contract, Field, Reference
+from .rules import After, DuringParent, Matches, NotInFuture, OneOf, Within
 
 # Carrier names accepted on routes.
 CARRIERS = ("TransIberia", "RapidCargo", "EuroLink", "LogiFast")
@@ -24,6 +25,23 @@ LIFECYCLE_RANK = {
 # Countries a warehouse may be in (documented, not enforced by cleansing).
 COUNTRIES = ("ES", "PT", "FR")
 
+# Documented identifier formats (whole value, case-sensitive).
+ID_PATTERNS = {
+    ("warehouses", "warehouse_id"): r"^WH-[0-9]{3}\z",
+    ("routes", "route_id"): r"^RT-[0-9]{4}\z",
+    ("orders", "order_id"): r"^ORD-[0-9]{8}-[0-9]{5}\z",
+    ("orders", "customer_id"): r"^CUST-[0-9]{5}\z",
+    ("orders", "destination_postal_code"): r"^[0-9]{5}\z",
+    ("shipments", "shipment_id"): r"^SHP-[0-9]{8}-[0-9]{5}\z",
+    ("delivery_events", "event_id"):
+        r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z",
+}
+
+
+def _formats(entity: str) -> tuple[Matches, ...]:
+    return tuple(Matches(name, pattern) for (of, name), pattern in ID_PATTERNS.items() if of == entity)
+
+
 WAREHOUSES = Contract(
     entity="warehouses",
     key="warehouse_id",
@@ -33,7 +51,8 @@ WAREHOUSES = Contract(
         Field("country_code"), Field("capacity_packages", "int"),
         Field("opened_date", "date"), Field("is_active", "boolean"),
     ),
-    ranges={"capacity_packages": Range(0)},
+    rules=(Within("capacity_packages", above=0),),
+    documented=(*_formats("warehouses"), OneOf("country_code", COUNTRIES), NotInFuture("opened_date")),
 )
 
 ROUTES = Contract(
@@ -45,9 +64,10 @@ ROUTES = Contract(
         Field("destination_province"), Field("distance_km", "double"),
         Field("expected_transit_hours", "int"), Field("carrier"),
     ),
-    enums={"carrier": CARRIERS},
-    ranges={"distance_km": Range(0, 5000), "expected_transit_hours": Range(0, 168)},
+    rules=(OneOf("carrier", CARRIERS), Within("distance_km", above=0, most=5000),
+           Within("expected_transit_hours", above=0, most=168)),
     references=(Reference("origin_warehouse_id", "warehouses"),),
+    documented=(*_formats("routes"), Within("distance_km", below=5000)),
 )
 
 ORDERS = Contract(
@@ -60,9 +80,10 @@ ORDERS = Contract(
         Field("total_weight_kg", "double"), Field("declared_value_eur", "double", required=False),
         Field("service_level"),
     ),
-    enums={"service_level": SERVICE_LEVELS},
-    ranges={"num_packages": Range(0, 200), "total_weight_kg": Range(0, 5000)},
+    rules=(OneOf("service_level", SERVICE_LEVELS), Within("num_packages", above=0, most=200),
+           Within("total_weight_kg", above=0, most=5000)),
     references=(Reference("origin_warehouse_id", "warehouses"),),
+    documented=(*_formats("orders"), NotInFuture("order_ts"), Within("declared_value_eur", least=0, most=float("inf"))),
 )
 
 SHIPMENTS = Contract(
@@ -75,13 +96,10 @@ SHIPMENTS = Contract(
         Field("actual_delivery_ts", "timestamp", required=False),
         Field("status"), Field("cost_eur", "double"),
     ),
-    enums={"status": STATUSES},
-    ranges={"cost_eur": Range(0)},
-    time_order=(
-        ("planned_departure_ts", "planned_delivery_ts"),
-        ("actual_departure_ts", "actual_delivery_ts"),
-    ),
+    rules=(OneOf("status", STATUSES), Within("cost_eur", above=0),
+           After("planned_delivery_ts", "planned_departure_ts"), After("actual_delivery_ts", "actual_departure_ts")),
     references=(Reference("order_id", "orders"), Reference("route_id", "routes")),
+    documented=_formats("shipments"),
 )
 
 DELIVERY_EVENTS = Contract(
@@ -92,8 +110,10 @@ DELIVERY_EVENTS = Contract(
         Field("event_id"), Field("shipment_id"), Field("event_ts", "timestamp"),
         Field("event_type"), Field("location_city"), Field("notes", required=False),
     ),
-    enums={"event_type": EVENT_TYPES},
+    rules=(OneOf("event_type", EVENT_TYPES),),
     references=(Reference("shipment_id", "shipments"),),
+    documented=(*_formats("delivery_events"),
+                DuringParent("event_ts", "shipment_id", "actual_departure_ts", "actual_delivery_ts")),
 )
 
 CONTRACTS = {
@@ -109,15 +129,3 @@ SOURCE_TABLES = {
     "shipments": "shipments",
     "delivery_events": "delivery_events",
 }
-
-# Documented identifier formats (whole value, case-sensitive).
-ID_PATTERNS = {
-    ("warehouses", "warehouse_id"): r"^WH-[0-9]{3}\z",
-    ("routes", "route_id"): r"^RT-[0-9]{4}\z",
-    ("orders", "order_id"): r"^ORD-[0-9]{8}-[0-9]{5}\z",
-    ("orders", "customer_id"): r"^CUST-[0-9]{5}\z",
-    ("orders", "destination_postal_code"): r"^[0-9]{5}\z",
-    ("shipments", "shipment_id"): r"^SHP-[0-9]{8}-[0-9]{5}\z",
-    ("delivery_events", "event_id"):
-        r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z",
-}

@@ -6,9 +6,11 @@ expressions; nothing here touches data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field as dc_field
+from dataclasses import dataclass
 from typing import Mapping
 
+from .rules import Filled, Readable, Rule
+
 FIELD_TYPES = ("string", "int", "long", "double", "boolean", "timestamp", "date")
 
 
@@ -23,16 +25,6 @@ class Field:
             raise ValueError(f"unsupported field type {self.type!r} for {self.name!r}")
 
 
-@dataclass(frozen=True)
-class Range:
-    """Allowed interval of a numeric field. By default ``(low, high]``; ``high`` may be open."""
-
-    low: float | None = None
-    high: float | None = None
-    low_inclusive: bool = False
-    high_inclusive: bool = True
-
-
 @dataclass(frozen=True)
 class Reference:
     """A field whose non-empty value must be a valid key of a parent entity on the same day."""
@@ -43,46 +35,43 @@ class Reference:
 
 @dataclass(frozen=True)
 class Contract:
+    """Fields, rules and references of an entity.
+
+    Required fields must be filled and readable; ``rules`` adds the rest. ``documented`` rules are
+    agreed on with the senders but not enforced, unless a job asks for the documented contract.
+    """
+
     entity: str
     key: str
     fields: tuple[Field, ...]
     file_format: str = "csv"
     snapshot: bool = False
-    enums: Mapping[str, tuple[str, ...]] = dc_field(default_factory=dict)
-    ranges: Mapping[str, Range] = dc_field(default_factory=dict)
-    time_order: tuple[tuple[str, str], ...] = ()
+    rules: tuple[Rule, ...] = ()
     references: tuple[Reference, ...] = ()
+    documented: tuple[Rule, ...] = ()
 
     def __post_init__(self):
-        names = [f.name for f in self.fields]
-        if len(set(names)) != len(names):
+        known = {f.name for f in self.fields}
+        if len(known) != len(self.fields):
             raise ValueError(f"{self.entity}: duplicate field names")
-        known = set(names)
-        used = {self.key, *self.enums, *self.ranges, *(r.field for r in self.references)}
-        used |= {n for pair in self.time_order for n in pair}
-        missing = used - known
-        if missing:
-            raise ValueError(f"{self.entity}: rules name unknown fields {sorted(missing)}")
+        used = {self.key, *(r.field for r in self.references)}.union(*(r.names() for r in self.rules + self.documented))
+        if used - known:
+            raise ValueError(f"{self.entity}: rules name unknown fields {sorted(used - known)}")
         if self.file_format not in ("csv", "jsonl"):
             raise ValueError(f"{self.entity}: file format must be csv or jsonl")
-        for name in self.ranges:
-            if self.field(name).type not in ("int", "long", "double"):
-                raise ValueError(f"{self.entity}: range on non-numeric field {name!r}")
+
+    def enforced(self) -> list[Rule]:
+        """All enforced rules but the references, in the order in which reasons are listed."""
+        basic = [rule(f.name) for f in self.fields if f.required for rule in ((Filled,) if f.type == "string" else (Filled, Readable))]
+        return [*basic, *self.rules]
+
+    def types(self) -> dict[str, str]:
+        return {f.name: f.type for f in self.fields}
 
     @property
     def field_names(self) -> list[str]:
         return [f.name for f in self.fields]
 
-    @property
-    def required(self) -> list[str]:
-        return [f.name for f in self.fields if f.required]
-
-    def field(self, name: str) -> Field:
-        for f in self.fields:
-            if f.name == name:
-                return f
-        raise KeyError(f"{self.entity} has no field {name!r}")
-
 
 def parents_first(contracts: Mapping[str, Contract]) -> list[str]:
     """Entities ordered so every parent precedes the entities that reference it."""

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The trailing Z is read as a UTC offset, so the result does not depend on the session zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -64,9 +64,8 @@ def parse_date(c) -> Column:
 
 def parse_as(c, type_name: str) -> Column:
     """Typed value of a delivered string; null when empty or unparseable."""
-    c = empty_to_null(c)
     if type_name == "string":
-        return c
+        return empty_to_null(c)
     if type_name in ("int", "long"):
         return parse_int(c, type_name)
     if type_name == "double":

@@ -1,24 +1,27 @@
-"""Contract-driven cleansing: deduplicate, type, validate and split rows.
+"""Contract-driven cleansing: deduplicate, type and validate rows.
 
 The central value is the *tagged frame* of an entity: one row per surviving delivered row, held
 twice, as the struct ``delivered`` of its original strings and as the struct ``typed`` of parsed
 values, both with lineage; the number of delivered copies it stands for (``_copies``); and the
-ordered list of violated rules (``_reasons``). A stored layer is one of the structs expanded.
+list of violated rules (``_reasons``). A stored layer is one of the structs expanded.
 
-Reasons are ``code:field`` strings, in this order: per required field E01 (null or empty) or E07
-(present but unparseable); E06 per enum field; E04 per ranged field; E05 on the later field of a
-time pair; E03 per reference whose value is not a valid parent key of the same day.
+Reasons are ``code:field`` strings. Codes with an E come from enforced rules, in the order of the
+contract, the references last (E03). When the documented contract is asked for, those with a D follow: the
+row breaks a rule that is only documented, or refers to a parent that does (D03). So one pass tells
+both which rows are valid now and which would stay valid under the whole contract.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, NamedTuple, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..contracts import Contract, parents_first
-from ..functions.parse import is_present, parse_as
+from ..contracts.rules import REFERENCE, DuringParent, Row, broken_rules
+from ..functions.parse import is_present
 from .lookup import look_up
 
 DAY = "ingest_date"
@@ -27,14 +30,12 @@ COPIES = "_copies"
 REASONS = "_reasons"
 DELIVERED = "delivered"
 TYPED = "typed"
+MET = "_documented_met"
 
 
-def _empty() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _reason(cond: Column, code: str, field: str) -> Column:
-    return F.when(cond, F.array(F.lit(f"{code}:{field}"))).otherwise(_empty())
+def _listed(reasons: Sequence[Column]) -> Column:
+    """The reasons that aren't null."""
+    return F.array_compact(F.array(*reasons).cast("array<string>"))
 
 
 def _lineage_cols(df: DataFrame) -> list[str]:
@@ -69,77 +70,70 @@ class Rules(NamedTuple):
     reasons: Column
 
 
-def compile_rules(contract: Contract, lineage: Sequence[str] = LINEAGE) -> Rules:
-    """The typed row with its lineage, and the reasons of every rule but the references."""
-    row = {f.name: F.col(DELIVERED)[f.name] for f in contract.fields}
-    typed = {f.name: parse_as(row[f.name], f.type) for f in contract.fields}
-    reasons: list[Column] = []
-    for f in contract.fields:
-        if f.required:
-            raw = row[f.name]
-            reasons.append(_reason(~is_present(raw), "E01", f.name))
-            if f.type != "string":
-                reasons.append(_reason(is_present(raw) & typed[f.name].isNull(), "E07", f.name))
-    for f in contract.fields:
-        if f.name in contract.enums:
-            raw = row[f.name]
-            allowed = list(contract.enums[f.name])
-            reasons.append(_reason(is_present(raw) & ~raw.isin(*allowed), "E06", f.name))
-    for f in contract.fields:
-        rng = contract.ranges.get(f.name)
-        if rng is None:
-            continue
-        v = typed[f.name].cast("double") if f.type != "double" else typed[f.name]
-        bad = F.lit(False)
-        if f.type == "double":
-            bad = bad | F.isnan(v) | (F.abs(v) == float("inf"))
-        if rng.low is not None:
-            bad = bad | ((v < rng.low) if rng.low_inclusive else (v <= rng.low))
-        if rng.high is not None:
-            bad = bad | ((v > rng.high) if rng.high_inclusive else (v >= rng.high))
-        reasons.append(_reason(v.isNotNull() & bad, "E04", f.name))
-    for before, after in contract.time_order:
-        b, a = typed[before], typed[after]
-        reasons.append(_reason(b.isNotNull() & a.isNotNull() & (a <= b), "E05", after))
-    rule_reasons = F.concat(*reasons) if reasons else _empty()
-    values = [c.alias(n) for n, c in typed.items()] + [F.col(DELIVERED)[c].alias(c) for c in lineage]
-    return Rules(F.struct(*values).alias(TYPED), rule_reasons.alias(REASONS))
+def compile_rules(contract: Contract, lineage: Sequence[str] = LINEAGE, documented: bool = False) -> Rules:
+    """The typed row with its lineage, and the reasons of every rule that needs no parent."""
+    row = Row(contract.types(), F.col(DELIVERED).getField, F.col(DAY))
+    reasons = broken_rules(contract.enforced(), row, "E")
+    if documented:
+        reasons += broken_rules([r for r in contract.documented if not isinstance(r, DuringParent)], row, "D")
+    values = [c.alias(n) for n, c in row.value.items()] + [F.col(DELIVERED)[c].alias(c) for c in lineage]
+    return Rules(F.struct(*values).alias(TYPED), _listed(reasons).alias(REASONS))
+
+
+def accepted_rows(tagged: DataFrame, day_col: str = DAY) -> DataFrame:
+    """Rows that keep the enforced rules, and whether they also meet the documented contract."""
+    return tagged.where(keeps_enforced()).select(f"{TYPED}.*", day_col, is_valid().alias(MET))
 
 
 def check_references(
     tagged: DataFrame,
     contract: Contract,
-    valid_parents: Mapping[str, DataFrame],
+    parents: Mapping[str, DataFrame],
     contracts: Mapping[str, Contract],
     day_col: str = DAY,
+    documented: bool = False,
 ) -> DataFrame:
     """Append E03 for each non-empty reference missing from the parent's valid rows that day.
 
-    An empty reference already carries E01 and gets no E03.
+    An empty reference already carries E01 and gets no E03. With ``documented``, ``parents`` are
+    ``accepted_rows``, and children of those that don't meet the documented contract get D03.
     """
     out = tagged
     for ref in contract.references:
-        parents = valid_parents[ref.parent].withColumn("__present", F.lit(True))
-        value = F.col(DELIVERED)[ref.field]
-        out = look_up(out, f"{DELIVERED}.{ref.field}", parents, contracts[ref.parent].key,
-                      {"__present": "__found"}, day_col=day_col)
-        missing = is_present(value) & F.col("__found").isNull()
-        out = out.withColumn(REASONS, F.concat(REASONS, _reason(missing, "E03", ref.field))).drop("__found")
+        within = [r for r in contract.documented if documented and isinstance(r, DuringParent) and r.reference == ref.field]
+        columns = {contracts[ref.parent].key: "__found", **({MET: "__met"} if documented else {}),
+                   **{c: f"__{c}" for r in within for c in (r.start, r.end)}}
+        out = look_up(out, f"{DELIVERED}.{ref.field}", parents[ref.parent], contracts[ref.parent].key, columns, day_col=day_col)
+        found = F.col("__found").isNotNull()
+        reasons = [F.when(is_present(F.col(DELIVERED)[ref.field]) & ~found, F.lit(f"E{REFERENCE}:{ref.field}"))]
+        if documented:
+            reasons.append(F.when(~F.col("__met"), F.lit(f"D{REFERENCE}:{ref.field}")))
+        for r in within:
+            outside = r.outside(F.col(TYPED)[r.field], F.col(f"__{r.start}"), F.col(f"__{r.end}"))
+            reasons.append(F.when(found & outside, F.lit(f"D{r.number}:{r.field}")))
+        kept = [F.concat(REASONS, _listed(reasons)).alias(c) if c == REASONS else c for c in tagged.columns]
+        out = out.select(*kept)
     return out
 
 
 def tag(
     raw: DataFrame,
     contract: Contract,
-    valid_parents: Mapping[str, DataFrame],
+    parents: Mapping[str, DataFrame],
     contracts: Mapping[str, Contract],
     day_col: str = DAY,
     rules: Rules | None = None,
+    documented: bool = False,
 ) -> DataFrame:
     """Deduplicate, type and validate one entity: the tagged frame."""
-    rules = rules or compile_rules(contract, _lineage_cols(raw))
+    rules = rules or compile_rules(contract, _lineage_cols(raw), documented)
     tagged = deduplicate(raw, contract, day_col).select("*", *rules)
-    return check_references(tagged, contract, valid_parents, contracts, day_col)
+    return check_references(tagged, contract, parents, contracts, day_col, documented)
+
+
+def keeps_enforced() -> Column:
+    """No reason comes from an enforced rule."""
+    return ~F.exists(REASONS, lambda r: F.startswith(r, F.lit("E")))
 
 
 def is_valid() -> Column:
@@ -165,19 +159,39 @@ def cleanse_all(
     raw_by_entity: Mapping[str, DataFrame],
     contracts: Mapping[str, Contract],
     day_col: str = DAY,
+    documented: bool = False,
 ) -> dict[str, DataFrame]:
     """Tagged frames of all entities, parents first, composed lazily.
 
     A child's references are checked against the parent's valid rows of the same day, so a
     rejected parent rejects its children down the whole key graph.
     """
+    parents_of = accepted_rows if documented else valid_rows
     tagged: dict[str, DataFrame] = {}
     for name in parents_first(contracts):
-        parents = {ref.parent: valid_rows(tagged[ref.parent], day_col) for ref in contracts[name].references}
-        tagged[name] = tag(raw_by_entity[name], contracts[name], parents, contracts, day_col)
+        parents = {ref.parent: parents_of(tagged[ref.parent], day_col) for ref in contracts[name].references}
+        tagged[name] = tag(raw_by_entity[name], contracts[name], parents, contracts, day_col, documented=documented)
     return tagged
 
 
+def fields_of(codes: str) -> Column:
+    """Fields whose reasons have a code of this pattern, sorted by name."""
+    found = F.filter(REASONS, lambda r: F.regexp_like(r, F.lit(f"^({codes}):")))
+    return F.array_sort(F.array_distinct(F.transform(found, lambda r: F.substring_index(r, ":", -1))))
+
+
+def newly_rejected(tagged: Mapping[str, DataFrame], contracts: Mapping[str, Contract]) -> DataFrame:
+    """Rows of documented cleansing that the enforced rules accept and the documented contract rejects.
+
+    One row each, with the fields that break a documented rule and the references whose parent does.
+    """
+    frames = [rows.where(keeps_enforced() & ~is_valid()).select(
+        F.lit(entity).alias("entity"), DAY, F.col(DELIVERED)[contracts[entity].key].alias("record_key"),
+        fields_of(f"D(?!{REFERENCE})..").alias("broken_fields"), fields_of(f"D{REFERENCE}").alias("lost_parents"))
+        for entity, rows in tagged.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def entity_counts(tagged: DataFrame, entity: str, day_col: str = DAY) -> DataFrame:
     """raw, valid, quarantined and duplicate-removed rows per day of one tagged frame."""
     return tagged.groupBy(day_col).agg(
