@@ -13,7 +13,6 @@ both which rows are valid now and which would stay valid under the whole contrac
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Mapping, NamedTuple, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -180,18 +179,6 @@ def fields_of(codes: str) -> Column:
     return F.array_sort(F.array_distinct(F.transform(found, lambda r: F.substring_index(r, ":", -1))))
 
 
-def newly_rejected(tagged: Mapping[str, DataFrame], contracts: Mapping[str, Contract]) -> DataFrame:
-    """Rows of documented cleansing that the enforced rules accept and the documented contract rejects.
-
-    One row each, with the fields that break a documented rule and the references whose parent does.
-    """
-    frames = [rows.where(keeps_enforced() & ~is_valid()).select(
-        F.lit(entity).alias("entity"), DAY, F.col(DELIVERED)[contracts[entity].key].alias("record_key"),
-        fields_of(f"D(?!{REFERENCE})..").alias("broken_fields"), fields_of(f"D{REFERENCE}").alias("lost_parents"))
-        for entity, rows in tagged.items()]
-    return reduce(DataFrame.unionByName, frames)
-
-
 def entity_counts(tagged: DataFrame, entity: str, day_col: str = DAY) -> DataFrame:
     """raw, valid, quarantined and duplicate-removed rows per day of one tagged frame."""
     return tagged.groupBy(day_col).agg(

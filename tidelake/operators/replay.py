@@ -1,9 +1,4 @@
-"""Revalidation of rows quarantined only for missing parents, once earlier days are accepted.
-
-The lookup "latest day on or before the child's day on which the parent key was valid" is an
-as-of join: an equi-join on the key followed by a filter on days. A key is valid on at most one
-row per delivery day, so the fan-out per child row is bounded by the number of days.
-"""
+"""Revalidation of rows quarantined only for missing parents, once earlier days are accepted."""
 
 from __future__ import annotations
 
@@ -13,21 +8,17 @@ from pyspark.sql import functions as F
 DAY = "ingest_date"
 
 
-def only_reference_failures(reasons: Column) -> Column:
-    return (F.size(reasons) > 0) & F.forall(reasons, lambda r: F.startswith(r, F.lit("E03:")))
+def only_reference_failures(reasons: str | Column) -> Column:
+    """Whether a stored list of reasons, joined by ';', names nothing but missing parents."""
+    return F.regexp_like(reasons, F.lit(r"^E03:\w+(;E03:\w+)*\z"))
 
 
-def latest_parent_day(children: DataFrame, ref_col: str, parent_days: DataFrame, out: str) -> DataFrame:
-    """Add ``out``: the latest day <= the child's day on which ``ref_col`` was a valid parent key.
+def latest_parent_day(children: DataFrame, field: str, parents: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: the latest day up to the child's own on which ``field`` was a valid parent's key.
 
-    ``parent_days`` holds distinct ``(__pkey, __pday)`` pairs. Children without one get null.
+    Each parent key comes with the list of its days, so a child stays one row however often its
+    parent was delivered. Children without such a day get null.
     """
-    cand = children.join(
-        parent_days, (F.col(ref_col) == F.col("__pkey")) & (F.col("__pday") <= F.col(DAY)), "left"
-    )
-    keys = [c for c in children.columns]
-    return cand.groupBy(*keys).agg(F.max("__pday").alias(out))
-
-
-def parent_days(valid: DataFrame, key: str) -> DataFrame:
-    return valid.select(F.col(key).alias("__pkey"), F.col(DAY).alias("__pday")).distinct()
+    days = parents.groupBy(F.col(key).alias("__key")).agg(F.collect_set(DAY).alias("__days"))
+    found = children.join(days, F.col(field) == F.col("__key"), "left")
+    return found.withColumn(out, F.array_max(F.filter("__days", lambda d: d <= F.col(DAY)))).drop("__key", "__days")

@@ -1,50 +1,80 @@
-"""Replay of quarantined shipments and events against parents valid on the same or an earlier day."""
+"""Bring quarantined shipments and events back into a stored lake once their parents are known.
+
+Rows rejected only because a parent was missing on their own day are accepted if it was valid then or on
+an earlier day. A row is first added to processed and then taken out of quarantine. If a run
+stops in between, the next one finds the row in both and completes the move.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import rejected_rows
-from ..operators.replay import latest_parent_day, only_reference_failures, parent_days
-from .layers import LakeView
+from ..contracts.logistics import CONTRACTS
+from ..contracts.rules import Row
+from ..operators.cleanse import LINEAGE
+from ..operators.replay import latest_parent_day, only_reference_failures
+from ..session import fresh_dir
+from ..sources.lake import finish_rewrites, read_table, rewrite_days, table_path
 
 DAY = "ingest_date"
+REPLAYED = ("shipments", "delivery_events")
+
+
+def _keys(processed: DataFrame, key: str) -> DataFrame:
+    return processed.select(key, DAY).distinct()
+
 
+def promotable(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """Quarantined rows whose parents are all valid by their day and whose key isn't processed yet.
 
-def _candidates(view: LakeView, entity: str, key: str, refs: list[str]) -> DataFrame:
-    return rejected_rows(view.tagged[entity]).where(only_reference_failures(F.col("error_reasons"))).select(
-        F.col(key).alias("record_key"), DAY, *refs
-    )
+    ``parent_ingest_date`` is the latest such day of the first parent.
+    """
+    contract = CONTRACTS[entity]
+    rows = read_table(spark, root, "quarantine", entity).where(only_reference_failures("error_reasons"))
+    days = []
+    for ref in contract.references:
+        days.append(f"__{ref.parent}_day")
+        parents = read_table(spark, root, "processed", ref.parent)
+        rows = latest_parent_day(rows, ref.field, parents, CONTRACTS[ref.parent].key, days[-1])
+    known = reduce(lambda a, b: a & b, [F.col(d).isNotNull() for d in days])
+    rows = rows.where(known).withColumn("parent_ingest_date", F.col(days[0])).drop(*days)
+    return rows.join(_keys(read_table(spark, root, "processed", entity), contract.key), [contract.key, DAY], "left_anti")
 
 
-def _not_processed(rows: DataFrame, processed: DataFrame, key: str) -> DataFrame:
-    done = processed.select(F.col(key).alias("__k"), F.col(DAY).alias("__d")).distinct()
-    return rows.join(done, (F.col("record_key") == F.col("__k")) & (F.col(DAY) == F.col("__d")), "left_anti")
+def promote(rows: DataFrame, root: str, entity: str) -> None:
+    """Add rows to the processed layer, typed, beside those that their days hold already."""
+    row = Row(CONTRACTS[entity].types(), F.col, F.col(DAY))
+    typed = rows.select(*(c.alias(n) for n, c in row.value.items()), *LINEAGE, DAY)
+    typed.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(table_path(root, "processed", entity))
 
 
-def promoted_rows(view: LakeView) -> DataFrame:
-    """Shipments, then events, promoted by accepting parents valid on the same or an earlier day."""
-    orders = parent_days(view.processed("orders"), "order_id")
-    routes = parent_days(view.processed("routes"), "route_id")
-    ship = _candidates(view, "shipments", "shipment_id", ["order_id", "route_id"])
-    ship = latest_parent_day(ship, "order_id", orders, "parent_ingest_date")
-    ship = latest_parent_day(ship, "route_id", routes, "__route_day")
-    ship = ship.where(F.col("parent_ingest_date").isNotNull() & F.col("__route_day").isNotNull())
-    ship = _not_processed(ship, view.processed("shipments"), "shipment_id")
-    promoted_ship = ship.select(F.lit("shipments").alias("entity"), "record_key", DAY, "parent_ingest_date")
+def clear_promoted(spark: SparkSession, root: str, entity: str) -> None:
+    """Take rows out of quarantine whose key now stands in processed on the same day."""
+    key = CONTRACTS[entity].key
+    rejected = read_table(spark, root, "quarantine", entity)
+    accepted = _keys(read_table(spark, root, "processed", entity), key)
+    days = [r[0] for r in rejected.join(accepted, [key, DAY], "left_semi").select(DAY).distinct().collect()]
+    left = rejected.where(F.col(DAY).isin(days)).join(accepted, [key, DAY], "left_anti").select(*rejected.columns)
+    rewrite_days(left, root, "quarantine", entity, days)
 
-    valid_ship = parent_days(view.processed("shipments"), "shipment_id").unionByName(
-        promoted_ship.select(F.col("record_key").alias("__pkey"), F.col(DAY).alias("__pday"))
-    ).distinct()
-    ev = _candidates(view, "delivery_events", "event_id", ["shipment_id"])
-    ev = latest_parent_day(ev, "shipment_id", valid_ship, "parent_ingest_date")
-    ev = ev.where(F.col("parent_ingest_date").isNotNull())
-    ev = _not_processed(ev, view.processed("delivery_events"), "event_id")
-    promoted_ev = ev.select(F.lit("delivery_events").alias("entity"), "record_key", DAY, "parent_ingest_date")
-    return promoted_ship.unionByName(promoted_ev)
 
+def replay(spark: SparkSession, root: str) -> DataFrame:
+    """Promote what can be promoted in the lake at ``root``, shipments first, and list it.
 
-def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipments and events quarantined only for missing parents that a replay would promote."""
-    return promoted_rows(LakeView(spark, tables_dir))
+    A second run promotes nothing. The shipment fact takes promoted shipments in when their day is
+    curated again.
+    """
+    finish_rewrites(spark, root)
+    promoted = []
+    for entity in REPLAYED:
+        path = fresh_dir(spark, "promoted")
+        promotable(spark, root, entity).write.parquet(path)
+        rows = spark.read.parquet(path)
+        promote(rows, root, entity)
+        clear_promoted(spark, root, entity)
+        promoted.append(rows.select(F.lit(entity).alias("entity"), F.col(CONTRACTS[entity].key).alias("record_key"), DAY,
+                                    "parent_ingest_date"))
+    return reduce(DataFrame.unionByName, promoted)

@@ -9,6 +9,7 @@ written is not an empty one: reading it is an error.
 from __future__ import annotations
 
 from datetime import date
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,48 @@ def clear_days(df: DataFrame, root: str, layer: str, table: str, days: list) ->
         df.drop(DAY).limit(0).write.mode("overwrite").parquet(day_path(root, layer, table, day))
 
 
+REWRITE_SCHEMA = f"id string, layer string, `table` string, {DAY} date, done boolean"
+
+
+def _note_rewrite(spark: SparkSession, root: str, rewrite: tuple, days: list, done: bool) -> None:
+    notes = spark.createDataFrame([(*rewrite, d, done) for d in days], REWRITE_SCHEMA)
+    notes.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_rewrites")
+
+
+def _apply_rewrite(spark: SparkSession, root: str, rewrite: tuple, days: list) -> None:
+    rows = spark.read.parquet(f"{root.rstrip('/')}/_staged/{rewrite[0]}").withColumn(DAY, F.col(DAY).cast("date"))
+    filled = sorted(r[0] for r in rows.select(DAY).distinct().collect() if r[0])
+    if filled:
+        write_days(rows.where(F.col(DAY).isNotNull()), root, *rewrite[1:], filled)
+    clear_days(rows, root, *rewrite[1:], sorted({*days} - {*filled}))
+    _note_rewrite(spark, root, rewrite, days, True)
+
+
+def rewrite_days(df: DataFrame, root: str, layer: str, table: str, days: list) -> None:
+    """Replace stored days by ``df``, whose rows may come from the very files that are replaced.
+
+    The rows are first written in full beside the layers. If a run stops while it replaces days,
+    ``finish_rewrites`` does so again from there, so no row is lost.
+    """
+    if not days:
+        return
+    spark, rewrite = df.sparkSession, (uuid.uuid4().hex, layer, table)
+    df.write.parquet(f"{root.rstrip('/')}/_staged/{rewrite[0]}")
+    _note_rewrite(spark, root, rewrite, days, False)
+    _apply_rewrite(spark, root, rewrite, days)
+
+
+def finish_rewrites(spark: SparkSession, root: str) -> None:
+    """Complete the replacements that an earlier run had prepared but not finished."""
+    path = f"{root.rstrip('/')}/_rewrites"
+    if not folder_exists(spark, path):
+        return
+    open_days = spark.read.schema(REWRITE_SCHEMA).parquet(path).groupBy("id", "layer", "table", DAY) \
+        .agg(F.bool_or("done").alias("done")).where("not done").collect()
+    for rewrite in sorted({r[:3] for r in open_days}):
+        _apply_rewrite(spark, root, rewrite, sorted(r[DAY] for r in open_days if r[:3] == rewrite))
+
+
 def read_table(spark: SparkSession, root: str, layer: str, table: str, days: list | None = None,
                schema: str | None = None) -> DataFrame:
     """All days of a table, or just the folders of the given days, each of which must exist.
