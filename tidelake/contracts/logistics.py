@@ -11,6 +11,7 @@ CARRIERS = ("TransIberia", "RapidCargo", "EuroLink", "LogiFast")
 SERVICE_LEVELS = ("standard", "express", "same_day")
 # Shipment statuses; the last three mark an incident.
 STATUSES = ("created", "in_transit", "delivered", "delayed", "lost", "returned")
+OPEN_STATUSES = ("created", "in_transit", "delayed")
 INCIDENT_STATUSES = ("delayed", "lost", "returned")
 # Tracking event types, in lifecycle order.
 EVENT_TYPES = (

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import count_true, pct, round_half_away
+from ..functions.measures import count_true, pct, round_half_away, seconds_between
 from ..operators.lookup import look_up
 
 DAY = "ingest_date"
@@ -177,3 +177,21 @@ def report_cells(results: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
         parts.append(result.select(F.lit(name).alias("kpi"), F.array(*[F.col(k).cast("string") for k in keys]).alias("subject"),
                                    cells.alias("c")).select("kpi", "subject", "c.*"))
     return reduce(DataFrame.unionAll, parts)
+
+
+def delay_attribution(fact: DataFrame) -> DataFrame:
+    """Late deliveries per origin warehouse and carrier, by what made them late.
+
+    Departing late and taking longer than planned add up to the whole delay. A late delivery has only
+    one of both causes, or both.
+    """
+    departure = seconds_between("planned_departure_ts", "actual_departure_ts")
+    overrun = seconds_between("actual_departure_ts", "actual_delivery_ts") - seconds_between("planned_departure_ts", "planned_delivery_ts")
+    late = F.col("actual_delivery_ts") > F.col("planned_delivery_ts")
+    rows = fact.where("actual_departure_ts is not null and actual_delivery_ts is not null")
+    return rows.withColumns({"d": departure, "t": overrun, "late": late}).groupBy("origin_warehouse_id", "carrier").agg(
+        F.count("*").alias("deliveries"), F.count_if("late").alias("late_deliveries"),
+        F.count_if(F.col("late") & (F.col("t") <= 0)).alias("late_by_departure"),
+        F.count_if(F.col("late") & (F.col("d") <= 0)).alias("late_by_transit"),
+        F.count_if(F.col("late") & (F.col("t") > 0) & (F.col("d") > 0)).alias("late_by_both"),
+        F.sum("d").alias("departure_delay_seconds"), F.sum("t").alias("transit_overrun_seconds"))

@@ -48,6 +48,11 @@ def kpi_report(spark: SparkSession, lake_root: str) -> DataFrame:
     })
 
 
+def delay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether late deliveries come from late departures or from slow transport."""
+    return kpis.delay_attribution(LakeView(spark, tables_dir).fact)
+
+
 def kpi_service_level_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether faster service levels arrive on time."""
     return kpis.service_level_punctuality(LakeView(spark, tables_dir).fact)

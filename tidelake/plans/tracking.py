@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..contracts.logistics import OPEN_STATUSES
+from ..functions.measures import hours_between
+from ..functions.parse import parse_timestamp
 from ..operators import tracking
+from ..operators.history import latest_by_day
 from .history import current_shipments
 from .layers import LakeView
 
@@ -64,3 +68,25 @@ def status_event_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments whose recorded status disagrees with their tracking events."""
     view = LakeView(spark, tables_dir)
     return status_mismatches(current_shipments(view), tracking.latest_status(valid_events(view)))
+
+
+def event_dwell_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median wait between consecutive scans per city and day, to see where parcels pile up."""
+    return tracking.dwell_by_city(valid_events(LakeView(spark, tables_dir)))
+
+
+def overdue(fact: DataFrame, latest: DataFrame, as_of: Column) -> DataFrame:
+    """Open shipments whose planned delivery lies before ``as_of``, by the latest version of each."""
+    fields = ["customer_id", "carrier", "service_level", "status", "planned_delivery_ts", "actual_delivery_ts"]
+    now = latest_by_day(fact, "shipment_id", fields).where(
+        F.col("actual_delivery_ts").isNull() & F.col("status").isin(*OPEN_STATUSES) & (F.col("planned_delivery_ts") < as_of))
+    return now.join(latest.select("shipment_id", "last_location_city"), "shipment_id", "left").select(
+        "shipment_id", *fields[:-1], hours_between("planned_delivery_ts", as_of).alias("hours_overdue"), "last_location_city")
+
+
+def overdue_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worklist of overdue shipments at the end of the last delivery day, with where they were last seen."""
+    view = LakeView(spark, tables_dir)
+    last_day = view.delivered["shipments"].agg(F.max("ingest_date")).first()[0]
+    as_of = parse_timestamp(F.date_format(F.date_add(F.lit(last_day), 1), "yyyy-MM-dd'T00:00:00Z'"))
+    return overdue(view.fact, tracking.latest_status(valid_events(view)), as_of)
