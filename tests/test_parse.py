@@ -47,3 +47,8 @@ def test_round_half_away_from_zero(spark):
     got = [r[0] for r in df.select(round_half_away("x", 1)).collect()]
     assert got[1:] == [-1.3, 2.5, 0.0, None]
     assert str(got[3]) == "0.0"
+
+
+def test_line_break_at_the_end_is_no_number_or_date(spark):
+    for text, type_name in (("5\n", "int"), ("1.5\n", "double"), ("2019-03-01\n", "date"), ("2026-07-22T06:00:00Z\n", "timestamp")):
+        assert _parse(spark, [text], type_name) == [None]

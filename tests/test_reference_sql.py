@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tidelake.plans import checks, cleansed_sql as sql, cleansing, quality, reporting
+from tidelake.plans import checks, cleansed_sql as sql, cleansing, quality, reporting, tracking
 
 from conftest import duck_rows, scale_dir, spark_rows
 
@@ -28,6 +28,9 @@ CASES = [
     ("orders_without_shipments", reporting.orders_without_shipments, sql.ORDERS_WITHOUT_SHIPMENTS_SQL),
     ("check_event_lifecycle", checks.check_event_lifecycle, sql.CHECK_EVENT_LIFECYCLE_SQL),
     ("check_bound_modes", checks.check_bound_modes, sql.CHECK_BOUND_MODES_SQL),
+    ("delay_attribution", reporting.delay_attribution, sql.DELAY_ATTRIBUTION_SQL),
+    ("event_dwell_by_city", tracking.event_dwell_by_city, sql.EVENT_DWELL_BY_CITY_SQL),
+    ("overdue_shipments", tracking.overdue_shipments, sql.OVERDUE_SHIPMENTS_SQL),
     ("dq_orders_ruleset", quality.dq_orders_ruleset, sql.DQ_ORDERS_RULESET_SQL),
 ]
 

@@ -366,3 +366,43 @@ SELECT CAST(rule_no AS INTEGER) AS rule_no, rule_type, column_name, CAST(failed_
        CAST((SELECT count(*) FILTER (WHERE failed_rows = 0) FROM r) AS DOUBLE) / 7 AS score
 FROM r
 """
+
+DELAY_ATTRIBUTION_SQL = CLEANSED_LAYERS_SQL + """
+SELECT origin_warehouse_id, carrier, count(*) AS deliveries, count(*) FILTER (WHERE d + t > 0) AS late_deliveries,
+       count(*) FILTER (WHERE d + t > 0 AND t <= 0) AS late_by_departure,
+       count(*) FILTER (WHERE d + t > 0 AND d <= 0) AS late_by_transit,
+       count(*) FILTER (WHERE d > 0 AND t > 0) AS late_by_both,
+       CAST(sum(d) AS BIGINT) AS departure_delay_seconds, CAST(sum(t) AS BIGINT) AS transit_overrun_seconds
+FROM (SELECT *, epoch(actual_departure_ts) - epoch(planned_departure_ts) AS d,
+             epoch(actual_delivery_ts) - epoch(actual_departure_ts) - epoch(planned_delivery_ts) + epoch(planned_departure_ts) AS t
+      FROM fact WHERE actual_departure_ts IS NOT NULL AND actual_delivery_ts IS NOT NULL)
+GROUP BY origin_warehouse_id, carrier
+"""
+
+_ONCE_PER_EVENT = """, ev_once AS (
+  SELECT *, CASE event_type WHEN 'pickup' THEN 1 WHEN 'depart_warehouse' THEN 2 WHEN 'in_transit' THEN 3 WHEN 'arrival_hub' THEN 3
+                 WHEN 'out_for_delivery' THEN 4 WHEN 'returned' THEN 6 ELSE 5 END AS stage
+  FROM ev_valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY shipment_id, event_ts, event_type, location_city) = 1)
+"""
+
+EVENT_DWELL_BY_CITY_SQL = CLEANSED_LAYERS_SQL + _ONCE_PER_EVENT + """
+SELECT location_city, event_date, count(*) AS waits,
+       CAST(max(wait) FILTER (WHERE k = CAST(ceil(n / 2) AS BIGINT)) AS BIGINT) AS median_wait_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY location_city, event_date ORDER BY wait) AS k,
+             count(*) OVER (PARTITION BY location_city, event_date) AS n
+      FROM (SELECT location_city, CAST(event_ts AS DATE) AS event_date,
+                   epoch(lead(event_ts) OVER (PARTITION BY shipment_id ORDER BY event_ts, stage, event_id)) - epoch(event_ts) AS wait
+            FROM ev_once) WHERE wait IS NOT NULL)
+GROUP BY location_city, event_date
+"""
+
+OVERDUE_SHIPMENTS_SQL = CLEANSED_LAYERS_SQL + _ONCE_PER_EVENT + """
+, as_of AS (SELECT CAST(max(ingest_date) + 1 AS TIMESTAMP) AS t FROM shipments)
+SELECT f.shipment_id, customer_id, carrier, service_level, status, planned_delivery_ts,
+       (epoch(t) - epoch(planned_delivery_ts)) / 3600 AS hours_overdue, e.location_city AS last_location_city
+FROM (SELECT * FROM fact QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY ingest_date DESC) = 1) f
+CROSS JOIN as_of
+LEFT JOIN (SELECT * FROM ev_once
+           QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_ts DESC, stage DESC, event_id) = 1) e USING (shipment_id)
+WHERE actual_delivery_ts IS NULL AND status IN ('created', 'in_transit', 'delayed') AND planned_delivery_ts < t
+"""
