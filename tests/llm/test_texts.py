@@ -1,7 +1,9 @@
 """Main text, quality, language and license operators on small made-up texts."""
 
 import random
+import time
 
+import numpy as np
 import pytest
 
 from odd_rows import DOCUMENTS, no_documents, odd_documents
@@ -153,3 +155,27 @@ def test_notices_in_other_words(text, names):
     known = licenses.prepared(licenses.NOTICES, factors)
     for around in ("", " ".join(made_up_texts(9))):
         assert [name for name, _, _ in licenses.notices_in(f"{around} {text} {around}", known, factors)] == names
+
+
+def test_malformed_pages_take_no_longer_than_others():
+    for unclosed in ("<a x", '<a x="', "<p '", '<a x=">', "<!--", "<script>"):
+        start = time.perf_counter()
+        assert main_text("<p>Hello there.</p>" + unclosed * (1_000_000 // len(unclosed))).startswith("Hello there.")
+        assert time.perf_counter() - start < 5, unclosed
+
+
+def test_numbers_and_signs_have_no_language(spark):
+    rows = [(i, t, "en") for i, t in enumerate(["the house by the river is old"] * 40)] + [(100, "12 ½ ² Ⅷ", None)]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert got.where("doc_id = 100").first()["lang_pred"] == "und" and got.where("doc_id = 1").first()["lang_pred"] == "en"
+
+
+def test_every_text_faces_a_limit(spark):
+    """All labelled texts are good and fire no rule, so other texts are judged by their limit too."""
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(30, 300))) for _ in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (999, "few words")], "doc_id long, text string")
+    labels = spark.range(200).selectExpr("id AS doc_id", "1 AS quality")
+    assert np.isfinite(quality_forest.fit_quality(docs, labels).limits).all()
+    kept = {r["doc_id"]: r["kept"] for r in quality_forest.judge_quality(docs, labels).collect()}
+    assert not kept.pop(999) and sum(kept.values()) >= 199

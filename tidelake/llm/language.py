@@ -9,12 +9,12 @@ training, which also set the score below which a prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidelake.llm.tables import corpus_table
@@ -22,7 +22,7 @@ from tidelake.llm.tables import corpus_table
 BUCKET_BITS = 16
 SUBWORDS = ((3, 2654435761), (4, 2246822519))  # length in bytes and odd multiplier of its hash
 CHUNK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 UNDETERMINED = "und"
 
@@ -81,12 +81,16 @@ def subword_shares():
     return shares
 
 
-def training_sample(docs: DataFrame, per_language: int, most_languages: int) -> pd.DataFrame:
-    """About ``per_language`` labelled documents of each language, chosen by a hash of their id."""
+def training_sample(docs: DataFrame, per_language: int, most_rows: int) -> pd.DataFrame:
+    """Up to about ``per_language`` labelled documents of each language, chosen by a hash of their id.
+
+    With so many languages that these would exceed ``most_rows``, each gets an equal part of those.
+    """
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return pd.DataFrame({"lang": [], "buckets": [], "shares": []})
+    per_language = min(per_language, most_rows / len(counts))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     rows = labelled.where(draw < F.try_element_at(share, "lang")).where(F.col("text").rlike(r"\p{L}"))
@@ -94,10 +98,10 @@ def training_sample(docs: DataFrame, per_language: int, most_languages: int) ->
             .toPandas().sort_values(["doc_id", "lang", "buckets"]))
 
 
-def fit_language(docs: DataFrame, *, per_language: int = 500, most_languages: int = 256, dimensions: int = 16,
+def fit_language(docs: DataFrame, *, per_language: int = 500, most_rows: int = 20_000, dimensions: int = 16,
                  epochs: int = 8, rate: float = 20.0, most_rejected: float = 0.001, seed: int = 11) -> LanguageModel:
-    """Train on the labelled rows of ``docs``; every fifth sampled row calibrates instead."""
-    rows = training_sample(docs, per_language, most_languages)
+    """Train on at most about ``most_rows`` labelled rows of ``docs``; every fifth of them calibrates instead."""
+    rows = training_sample(docs, per_language, most_rows)
     languages = sorted(set(rows["lang"]))
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1, 1, (1 << BUCKET_BITS, dimensions)) / dimensions

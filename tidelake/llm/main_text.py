@@ -75,7 +75,8 @@ class Element:
 def parse(page: str) -> Element:
     """The page's elements; missing end tags are supplied where HTML implies them."""
     root = Element("body")
-    stack, at = [root], 0
+    stack, at, end = [root], 0, len(page)
+    page += ">"  # a tag still open at the end takes the rest; without this, each such tag is searched to there
     for found in TOKEN.finditer(page):
         if found.start() > at:
             stack[-1].parts.append(page[at:found.start()])
@@ -103,7 +104,7 @@ def parse(page: str) -> Element:
                 around.holds_article = True
         if tag not in VOID and not found["attributes"].endswith("/"):
             stack.append(element)
-    stack[-1].parts.append(page[at:])
+    stack[-1].parts.append(page[at:end])
     return root
 
 

@@ -94,6 +94,10 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.norm)
 
 
+# Good labelled rows that a limit of their own takes.
+FEWEST = 30
+
+
 def mean_path(n: int) -> float:
     """Mean path length of an unsuccessful search in a binary tree of ``n`` rows."""
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
@@ -130,8 +134,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000
     """Fit the forest and its limit on at most ``sample_rows`` labelled rows.
 
     Trees grow on good rows with a small share of bad ones, so that what sets bad rows apart is
-    rare. A limit rejects at most ``max_false_rejects`` of the good rows with the same fired rules;
-    rules that fire in no bad row have none. Without good labelled rows there is no model (None),
+    rare. A limit rejects at most ``max_false_rejects`` of the good rows with the same fired rules, or of
+    all good rows where few fire the same. Without good labelled rows there is no model (None),
     and only the fixed rules apply.
     """
     chosen = (labels.where("doc_id is not null and quality is not null")
@@ -149,13 +153,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000
     forest = fit_forest(x[np.concatenate([np.flatnonzero(good), bad])], trees, rows_per_tree, seed)
     x, good = x[judged], good[judged]
     scores, rules = forest.score(x), fired_rules(stats[judged])
-    usual = np.median(scores[good])
     for r in range(len(forest.limits)):
-        kept, bad = np.sort(scores[good & (rules == r)]), scores[~good & (rules == r)]
-        edge = kept[min(len(kept) - 1, int(len(kept) * (1 - max_false_rejects)))] if len(kept) else usual
+        kept, bad = scores[good & (rules == r)], scores[~good & (rules == r)]
+        kept = np.sort(kept if len(kept) >= FEWEST or len(bad) and len(kept) else scores[good])
+        edge = kept[min(len(kept) - 1, int(len(kept) * (1 - max_false_rejects)))]
         bad = bad[bad > edge]
-        if len(bad):  # half way to the bad rows, so that good texts unlike the labelled ones have room
-            forest.limits[r] = edge + (np.quantile(bad, 0.01) - edge) / 2
+        # Half way to the bad rows, if there are any, so that good texts unlike the labelled ones have room.
+        forest.limits[r] = edge + (np.quantile(bad, 0.01) - edge) / 2 if len(bad) else edge
     return forest
 
 
