@@ -5,9 +5,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tidelake.contracts.logistics import CONTRACTS
 from tidelake.operators import history
 from tidelake.plans import history as plans
 from tidelake.plans.layers import LakeView
+from tidelake.session import fresh_dir
+from tidelake.sources import lake as storage
+from tidelake.sources.lake import read_table, write_days
 
 from conftest import scale_dir
 
@@ -44,23 +48,62 @@ def test_snapshot_changes_compare_typed_values(spark, view):
         assert r["old_value"] != r["new_value"]
 
 
-def test_upsert_is_idempotent_and_order_independent(spark, view):
-    routes = view.processed("routes").cache()
-    days = sorted(r[0] for r in routes.select("ingest_date").distinct().collect())[:5]
-    routes = routes.where(F.col("ingest_date").isin(days))
-    attrs = plans.ROUTE_ATTRS
-    forward = None
-    for d in days:
-        # Each merged state is checkpointed, as a daily job would write it, so lineage stays short.
-        forward = history.upsert_latest(forward, routes.where(F.col("ingest_date") == d), "route_id", attrs).checkpoint()
-    backward = None
-    for d in reversed(days):
-        backward = history.upsert_latest(backward, routes.where(F.col("ingest_date") == d), "route_id", attrs).checkpoint()
-    again = history.upsert_latest(forward, routes.where(F.col("ingest_date") == days[-1]), "route_id", attrs)
-    cols = ["route_id", *attrs, "first_day", "last_day"]
-
-    def rows(df):
-        return sorted(tuple(r) for r in df.select(*cols).collect())
-
-    assert rows(forward) == rows(backward) == rows(again)
-    assert rows(forward) == rows(history.upsert_latest(None, routes, "route_id", attrs))
+def rows_of(table, *columns):
+    return sorted((tuple(r) for r in table.select(*columns).collect()), key=str)
+
+
+@pytest.fixture(scope="module")
+def stored_days(spark, view):
+    """Four processed days of every entity with a merged table, and a function that starts a lake on them."""
+    days = sorted(r[0] for r in view.delivered["shipments"].select("ingest_date").distinct().collect())[:4]
+    source = fresh_dir(spark, "few_days")
+    for entity in ("routes", "shipments", "warehouses"):
+        write_days(view.processed(entity).where(F.col("ingest_date").isin(days)), source, "processed", entity, days)
+
+    def new_lake(entity):
+        root = fresh_dir(spark, "merged")
+        write_days(read_table(spark, source, "processed", entity), root, "processed", entity, days)
+        return root
+    return days, new_lake
+
+
+@pytest.mark.parametrize("table", [plans.CURRENT_ROUTES, plans.CURRENT_SHIPMENTS], ids=lambda t: t.name)
+def test_current_state_takes_days_again_and_in_any_order(spark, stored_days, table):
+    days, new_lake = stored_days
+    root = new_lake(table.entity)
+    key, attrs = CONTRACTS[table.entity].key, table.merge.keywords["attrs"]
+    state = [key, *attrs, "first_day", "ingest_date"]
+    want = {}
+    for r in sorted(read_table(spark, root, "processed", table.entity).collect(), key=lambda r: r["ingest_date"]):
+        first = want[r[key]][-2] if r[key] in want else r["ingest_date"]
+        want[r[key]] = (r[key], *(r[a] for a in attrs), first, r["ingest_date"])
+    merged = table.load(spark, root, [days[2], days[0], days[3], days[1]], at_once=2)
+    assert rows_of(merged, *state) == sorted(want.values(), key=str)
+    assert rows_of(table.load(spark, root, [days[2]]), *state) == sorted(want.values(), key=str)
+
+
+def test_warehouse_history_ignores_days_loaded_before(spark, stored_days):
+    days, new_lake = stored_days
+    root = new_lake("warehouses")
+    columns = ["warehouse_id", "valid_from", "valid_to", "ingest_date"]
+    once = rows_of(plans.WAREHOUSE_HISTORY.load(spark, root, days), *columns)
+    assert rows_of(plans.WAREHOUSE_HISTORY.load(spark, root, [days[1]]), *columns) == once
+    at_once = history.merge_versions(None, read_table(spark, root, "processed", "warehouses"), "warehouse_id", plans.WAREHOUSE_ATTRS)
+    assert rows_of(at_once, *columns) == once
+
+
+def test_interrupted_merge_is_finished_by_the_next(spark, stored_days, monkeypatch):
+    days, new_lake = stored_days
+    root, other = new_lake("shipments"), new_lake("shipments")
+    plans.CURRENT_SHIPMENTS.load(spark, root, days[:2], at_once=2)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, "_apply_rewrite", stop)
+        with pytest.raises(KeyboardInterrupt):
+            plans.CURRENT_SHIPMENTS.load(spark, root, days[2:3])
+    columns = ["shipment_id", *plans.SHIPMENT_STATE, "first_day", "ingest_date"]
+    got = rows_of(plans.CURRENT_SHIPMENTS.load(spark, root, days[3:4]), *columns)
+    assert got == rows_of(plans.CURRENT_SHIPMENTS.load(spark, other, days, at_once=4), *columns)

@@ -38,20 +38,26 @@ def snapshot_changes(rows: DataFrame, key: str, fields: list[str],
         .select("record_key", DAY, "previous_ingest_date", "d.field_name", "d.old_value", "d.new_value")
 
 
-def version_history(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Type-2 history: a version starts on a key's first day and on every day its attributes change.
+def merge_versions(stored: DataFrame | None, rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Type-2 history of (key, attrs, valid_from, valid_to) with the last day each version was seen.
 
-    ``valid_to`` is the start of the next version (exclusive), null for the current one.
+    A version starts on a key's first day and on every day its attributes change; ``valid_to`` is the
+    start of the next one, null for the current one. Days come in date order: rows of a day that a
+    key's current version has reached already change nothing.
     """
-    w = Window.partitionBy(key).orderBy(DAY)
-    prev = F.lag(F.struct(*attrs)).over(w)
-    starts = rows.select(key, *attrs, DAY, prev.alias("__prev")).where(
-        F.col("__prev").isNull() | _changed(F.col("__prev"), F.struct(*[F.col(a) for a in attrs]))
-    )
-    w2 = Window.partitionBy(key).orderBy(DAY)
-    return starts.select(
-        key, *attrs, F.col(DAY).alias("valid_from"), F.lead(DAY).over(w2).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    seen = rows.select(key, *attrs, F.col(DAY).alias("valid_from"), DAY)
+    if stored is not None:
+        current = stored.where("valid_to IS NULL").drop("valid_to")
+        reached = current.select(key, F.col(DAY).alias("__reached"))
+        later = F.col("__reached").isNull() | (F.col(DAY) > F.col("__reached"))
+        seen = current.unionByName(seen.join(reached, key, "left").where(later).drop("__reached"))
+    by_day = Window.partitionBy(key).orderBy(DAY)
+    starts = _changed(F.lag(F.struct(*attrs)).over(by_day), F.struct(*attrs)).cast("int")
+    versions = seen.withColumn("__starts", starts).withColumn("__version", F.sum("__starts").over(by_day)) \
+        .groupBy(key, *attrs, "__version").agg(F.min("valid_from").alias("valid_from"), F.max(DAY).alias(DAY))
+    merged = versions.drop("__version").withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
+    return merged if stored is None else merged.unionByName(stored.where("valid_to IS NOT NULL"))
 
 
 def latest_by_day(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -69,23 +75,18 @@ def latest_by_day(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     return g.select(key, *[F.col(f"__last.{a}").alias(a) for a in attrs], "first_day", "last_day", "days")
 
 
-def upsert_latest(current: DataFrame | None, day_rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Merge one day's rows into a current-state table of (key, attrs, first_day, last_day, days).
+def merge_latest(stored: DataFrame | None, rows: DataFrame, key: str, attrs: list[str], with_days: bool = False) -> DataFrame:
+    """Current state of (key, attrs, first_day) with the last day each key was seen; its attributes come from there.
 
-    Rows of the same day replace themselves, so re-merging a day is idempotent, and the merge is
-    order-independent: the latest day always wins.
+    Days may come again or out of order; of a day that comes again, the new rows count. ``with_days``
+    also keeps the list of a key's days, for keys that come on few of them.
     """
-    incoming = day_rows.select(
-        key, *attrs, F.col(DAY).alias("first_day"), F.col(DAY).alias("last_day"),
-        F.array(F.col(DAY)).alias("__days"),
-    )
-    if current is None:
-        merged = incoming
-    else:
-        merged = current.select(key, *attrs, "first_day", "last_day", "__days").unionByName(incoming)
-    g = merged.groupBy(key).agg(
-        F.max(F.struct(F.col("last_day").alias("__d"), *[F.col(a) for a in attrs])).alias("__last"),
-        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
-        F.array_distinct(F.flatten(F.collect_list("__days"))).alias("__days"),
-    )
-    return g.select(key, *[F.col(f"__last.{a}").alias(a) for a in attrs], "first_day", "last_day", "__days")
+    days = {"days": F.array(DAY)} if with_days else {}
+    both = rows.select(key, *attrs, F.col(DAY).alias("first_day"), DAY).withColumns({"__new": F.lit(True), **days})
+    if stored is not None:
+        both = both.unionByName(stored.withColumn("__new", F.lit(False)))
+    if with_days:
+        days = {"days": F.array_distinct(F.flatten(F.collect_list("days")))}
+    merged = both.groupBy(key).agg(F.max(F.struct(DAY, "__new", *attrs)).alias("__last"), F.min("first_day").alias("first_day"),
+                                   *(c.alias(n) for n, c in days.items()))
+    return merged.select(key, *(f"__last.{a}" for a in attrs), "first_day", f"__last.{DAY}", *days)

@@ -10,6 +10,7 @@ from ..functions.measures import hours_between
 from ..functions.parse import parse_timestamp
 from ..operators import tracking
 from ..operators.history import latest_by_day
+from ..session import fresh_dir
 from .history import current_shipments
 from .layers import LakeView
 
@@ -90,3 +91,26 @@ def overdue_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_day = view.delivered["shipments"].agg(F.max("ingest_date")).first()[0]
     as_of = parse_timestamp(F.date_format(F.date_add(F.lit(last_day), 1), "yyyy-MM-dd'T00:00:00Z'"))
     return overdue(view.fact, tracking.latest_status(valid_events(view)), as_of)
+
+
+def tracking_records(fact: DataFrame, events: DataFrame) -> DataFrame:
+    """One record per shipment: its latest version and all of its scans in order, an empty list if it has none."""
+    fields = ["order_id", "customer_id", "carrier", "status", "planned_delivery_ts", "actual_delivery_ts"]
+    scan = F.struct("event_ts", tracking.lifecycle_rank().alias("rank"), "event_id", "event_type", "location_city")
+    scans = events.groupBy("shipment_id").agg(F.array_sort(F.collect_list(scan)).alias("scans"))
+    history = F.transform("scans", lambda s: F.struct(s["event_ts"].alias("event_ts"), s["event_type"].alias("event_type"),
+                                                      s["location_city"].alias("location_city")))
+    return latest_by_day(fact, "shipment_id", fields).join(scans, "shipment_id", "left").select(
+        "shipment_id", *fields, F.coalesce(history, F.array()).alias("history"))
+
+
+def publish_feed(records: DataFrame, path: str) -> DataFrame:
+    """Write records as JSON Lines and return them as a reader of the files sees them."""
+    records.write.json(path)
+    return records.sparkSession.read.schema(records.schema).json(path)
+
+
+def shipment_tracking_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcel-tracking feed: the state and scan history of every shipment, published as JSON Lines."""
+    view = LakeView(spark, tables_dir)
+    return publish_feed(tracking_records(view.fact, valid_events(view)), fresh_dir(spark, "tracking_feed"))

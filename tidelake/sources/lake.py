@@ -8,8 +8,9 @@ written is not an empty one: reading it is an error.
 
 from __future__ import annotations
 
-from datetime import date
 import uuid
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -141,3 +142,21 @@ def stored_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]],
     rows = spark.read.schema("_ingest_date string").option("recursiveFileLookup", True).parquet(*paths)
     counts = rows.groupBy(place.alias("place"), day.alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
     return {(*r["place"].split("/"), date.fromisoformat(r["day"])): r["n"] for r in counts}
+
+
+def merge_into(rows: DataFrame, root: str, table: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+               live: str = "true") -> None:
+    """Merge rows into a curated table that keeps each row under the last day it was seen.
+
+    ``merge`` makes the new state of the stored rows and the new ones. Only days that hold a ``live``
+    row with one of the new keys are rewritten, so the work follows the change and not the table.
+    """
+    spark, stored, touched = rows.sparkSession, None, set()
+    new = {r[0] for r in rows.select(DAY).distinct().collect()}
+    if new and table_exists(spark, root, "curated", table):
+        stored = read_table(spark, root, "curated", table)
+        held = stored.where(live).join(rows.select(key), key, "left_semi")
+        touched = {r[0] for r in held.select(DAY).distinct().collect()}
+        stored = stored.where(F.col(DAY).isin(touched | new))
+    if new:
+        rewrite_days(merge(stored, rows), root, "curated", table, sorted(touched | {max(new)}))
