@@ -151,10 +151,34 @@ def test_notices_are_found_wherever_they_stand(spark):
     ("The license of the harbour was granted under the terms of the old contract.", []),
 ])
 def test_notices_in_other_words(text, names):
-    factors = licenses.minhash_factors(188)
-    known = licenses.prepared(licenses.NOTICES, factors)
+    known = licenses.prepared(licenses.NOTICES)
     for around in ("", " ".join(made_up_texts(9))):
-        assert [name for name, _, _ in licenses.notices_in(f"{around} {text} {around}", known, factors)] == names
+        assert [name for name, _, _ in licenses.notices_in([f"{around} {text} {around}"], known)[0]] == names
+
+
+def test_bands_find_what_brute_force_finds():
+    """Notices with words changed, at any place of a long text, against the share held by every window."""
+    known = licenses.prepared(licenses.PASSAGES)
+    rng = random.Random(8)
+    filler = made_up_texts(2)[1].split() * 40
+    for name, passages in licenses.PASSAGES.items():
+        words = max(passages, key=len).split()
+        for _ in range(8):
+            changed = list(words)
+            for _ in range(rng.randint(0, 2 + len(words) // 30)):
+                changed[rng.randrange(len(words))] = "harbour"
+            at = rng.randrange(len(filler))
+            text = " ".join(filler[:at] + changed + filler[at:])
+            hashes = licenses.shingle_hashes(text)
+            held = {n.name for n in known.notices if np.isin(n.shingles, hashes).mean() >= licenses.CONTAINED}
+            got = {n for n, _, _ in licenses.notices_in([None, "few words", text, ""], known)[2]}
+            assert bool(got) == bool(held) and got <= held, (name, changed)
+
+
+def test_license_tags():
+    text = "# SPDX-License-Identifier: MIT\nTwo words\n// SPDX-License-Identifier:Apache-2.0, see there"
+    assert licenses.tags_in(text) == [("MIT", 0, 1.0), ("Apache-2.0", 6, 1.0)]
+    assert licenses.tags_in(None) == licenses.tags_in("SPDX-License-Identifier:\nMIT") == []
 
 
 def test_malformed_pages_take_no_longer_than_others():

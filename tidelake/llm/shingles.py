@@ -21,9 +21,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def words_of(text: str | None) -> list[bytes]:
+    return text.lower().encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """The hash of the shingle that starts at each word, in text order."""
-    words = text.lower().encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
+    words = words_of(text)
     word = np.fromiter(map(crc32, words), np.uint64, len(words))
     span = min(WORDS, len(word))
     n = len(word) - span + 1 if span else 0
