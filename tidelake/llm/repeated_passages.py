@@ -5,7 +5,8 @@ a radix sort that takes the most significant digit first. The first digit of a s
 selected 40-byte gram of its window: the one with the smallest hash, which neighbouring suffixes
 share, so they travel as one segment. Segments alone with their digit are done, and so are those
 equal to an earlier one. The second pass orders what is left by the whole window. Suffixes then
-equal to an earlier one start a repeated passage.
+equal to an earlier one start a repeated passage. Strings count as equal if their digits and a
+64-bit hash of all their bytes agree.
 
 Each task first settles what it can among its own documents, so that a passage found in many
 documents sends one row from each task at most.
@@ -36,7 +37,7 @@ NO_ID = -(1 << 63)
 
 ALONE, PARTLY, REPEATED, UNSETTLED = range(4)
 TRAVELLING = ["digit", "body", "doc", "tag", "start", "count", "state"]
-TYPES = dict(zip(TRAVELLING, ["<u8", "<u4", "<i8", "<i4", "<u4", "<u4", "u1"]))
+TYPES = dict(zip(TRAVELLING, ["<u8", "<u8", "<i8", "<i4", "<u4", "<u4", "u1"]))
 BUCKETS = "bucket int, " + ", ".join(f"{c} binary" for c in TRAVELLING)
 SPANS = "doc_id long, tag int, span long"
 
@@ -55,9 +56,9 @@ def joined(left: np.ndarray, right: np.ndarray, at: int, length: int) -> np.ndar
     return left[:len(right)] * np.uint64(pow(BASE, length, 1 << 64)) + right[:len(left)]
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the gram and of the 100-byte window that start at each position."""
-    one = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64)[data]
+def window_hashes(data: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the gram and of the 100-byte window that start at each position; each seed gives others."""
+    one = np.random.default_rng(seed).integers(0, 1 << 63, 256, np.uint64)[data]
     powers = {1: one}
     for n in (1, 2, 4, 8, 16, 32):
         powers[2 * n] = joined(powers[n], powers[n], n, n)
@@ -131,13 +132,13 @@ def segments(texts: list[bytes]) -> dict[str, np.ndarray]:
         first = np.flatnonzero(run % (LENGTH + 1) == 0)
         count = np.diff(np.r_[first, len(new)])
         body = mixed(window[first] * np.uint64(3) + mixed(window[first + count - 1] + count.astype(np.uint64)))
-        found.append((digit[first], (body >> np.uint64(32)).astype("<u4"), text[first], offset[first], count))
+        found.append((digit[first], body, text[first], offset[first], count))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
     return dict(zip(["digit", "body", "text", "start", "count"], columns))
 
 
 def windows(texts: list[bytes], spans: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """Every suffix of the unsettled spans, with the hash of its window as digit."""
+    """Every suffix of the unsettled spans, with one hash of its window as digit and another as body."""
     found = []
     for data, text, offset, position in pieces(texts):
         wanted = np.zeros(len(offset), bool)
@@ -150,10 +151,11 @@ def windows(texts: list[bytes], spans: list[np.ndarray]) -> dict[str, np.ndarray
             np.add.at(edges, np.clip(begin - low, 0, len(here)), 1)
             np.add.at(edges, np.clip(begin + count - low, 0, len(here)), -1)
             wanted[here] = np.cumsum(edges[:-1]) > 0
-        window = window_hashes(data)[1][position[wanted]]
-        found.append((window, text[wanted], offset[wanted]))
-    digit, text, start = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-    return {"digit": digit.astype(np.uint64), "body": np.zeros(len(text), "<u4"), "text": text, "start": start,
+        if wanted.any():
+            window, body = (window_hashes(data, seed)[1][position[wanted]] for seed in (3, 4))
+            found.append((window, body, text[wanted], offset[wanted]))
+    digit, body, text, start = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+    return {"digit": digit.astype(np.uint64), "body": body.astype(np.uint64), "text": text, "start": start,
             "count": np.ones(len(text), np.int64)}
 
 
@@ -213,7 +215,7 @@ def in_buckets(rows: dict[str, np.ndarray], doc: np.ndarray, tag: np.ndarray, n_
     kept = neighbours_together(rows | {"state": state})
     done = kept["doc"]
     kept["digit"] = np.zeros(len(done), np.uint64)
-    kept["body"] = np.zeros(len(done), np.uint32)
+    kept["body"] = np.zeros(len(done), np.uint64)
     bucket = np.r_[told["digit"] % np.uint64(n_buckets), mixed(kept["doc"].astype(np.uint64)) % np.uint64(n_buckets)].astype(int)
     sent = {c: np.r_[told[c], kept[c]].astype(TYPES[c]) for c in TRAVELLING}
     order = np.lexsort((sent["start"], sent["tag"], sent["doc"], bucket))
