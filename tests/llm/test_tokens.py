@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from odd_rows import DOCUMENTS, no_documents, odd_documents
-from tidelake.llm import id_shards, packing
+from tidelake.llm import id_shards, packing, vector_search
 from tidelake.llm.bpe_automaton import Codec, encoded_and_decoded
 from tidelake.llm.token_ids import PieceIds, load_tokenizer, read_tokenizer
 from tidelake.llm.vector_search import nearest
@@ -96,3 +96,20 @@ def test_nearest_equals_brute_force(spark):
         expected += [(q, r, i, scores[i]) for r, i in enumerate(best, 1)]
     assert sorted(map(tuple, got.collect())) == expected
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true", 5).count() == 0
+
+
+def test_search_copies_no_vectors_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 64)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 32)
+    vectors = np.random.default_rng(3).normal(0, 1, (500, 20))
+    vectors[10:30] = vectors[5]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(rows.repartition(3), "vec_id % 5 = 0", 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "BroadcastExchange" not in plan and "CartesianProduct" in plan
+    ints = np.floor(256 * vectors).astype(int)
+    scores = ints @ ints.T
+    np.fill_diagonal(scores, -(1 << 62))
+    expected = [(q, r, i, scores[q, i]) for q in range(0, 500, 5)
+                for r, i in enumerate(np.lexsort((np.arange(500), -scores[q]))[:4], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
