@@ -2,6 +2,8 @@
 
 import pytest
 
+from tidelake.contracts.logistics import CONTRACTS
+from tidelake.operators.cleanse import tag
 from tidelake.plans import cleansing, reporting, tracking
 
 from conftest import scale_dir
@@ -25,3 +27,13 @@ def test_only_the_days_asked_for_are_opened(spark, tmp_path):
     day = read_table(spark, str(tmp_path), "raw", "t", ["2026-05-05"])
     assert day.inputFiles() and all("ingest_date=2026-05-05" in f for f in day.inputFiles())
     assert day.count() == 10
+
+
+def test_rows_are_typed_after_their_parents_are_found(spark):
+    """Typed values repeat what the delivered strings hold, so they are not shuffled beside them."""
+    contract = CONTRACTS["delivery_events"]
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in contract.field_names) + ", ingest_date date")
+    shipments = spark.createDataFrame([], "shipment_id string, ingest_date date")
+    plan = tag(raw, contract, {"shipments": shipments}, CONTRACTS)._jdf.queryExecution().analyzed().toString()
+    above, below = plan.split("Join", 1)
+    assert "AS typed" in above and "AS typed" not in below
