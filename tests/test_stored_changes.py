@@ -110,3 +110,16 @@ def test_documented_contract_rejects_more_rows(spark):
         ("routes", named("rt3")): (["distance_km"], []), ("orders", named("ord8")): (["order_ts"], []),
         ("orders", named("ord9")): (["customer_id", "declared_value_eur"], []), ("shipments", named("shp4")): ([], ["route_id"]),
         ("delivery_events", named("ev7")): (["event_ts"], []), ("delivery_events", named("ev8")): ([], ["shipment_id"])}
+
+
+def test_rows_read_by_day_replace_stored_days_without_a_shuffle(spark, monkeypatch):
+    root, days = fresh_dir(spark, "test-placed"), [date(2026, 7, 1), date(2026, 7, 2)]
+    storage.write_days(spark.createDataFrame([(i, d) for d in days for i in range(3)], "id int, ingest_date date"), root, "raw", "orders", days)
+
+    def shuffled(*_):
+        raise AssertionError("rows were brought together again")
+
+    monkeypatch.setattr(storage, "by_day", shuffled)
+    left = read_table(spark, root, "raw", "orders").where("id > 0")
+    storage.rewrite_days(left, root, "raw", "orders", days, placed=True)
+    assert sorted(map(tuple, read_table(spark, root, "raw", "orders").collect())) == [(i, d) for i in (1, 2) for d in days]
